@@ -62,9 +62,12 @@ def _touched_values(df: DataFrame, partition_col: str) -> list:
 
 
 def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partition_col: str,
-                        touched: list, schema: T.StructType) -> None:
-    """Overwrite the touched partitions with ``merged``; a touched partition left empty is cleared too."""
-    present = set(_touched_values(merged, partition_col))
+                        touched: list, schema: T.StructType, present: list | None = None) -> None:
+    """Overwrite the touched partitions with ``merged``; a touched partition left empty is cleared too.
+
+    ``present``: the partition values ``merged`` holds, when the caller knows them.
+    """
+    present = set(_touched_values(merged, partition_col) if present is None else present)
     emptied = [v for v in touched if v not in present]
     if not emptied:
         overwrite_partitions(merged, path, partition_col)
@@ -109,18 +112,21 @@ def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
 def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequence[str],
                    update_cols: Sequence[str], removed_keys: DataFrame | None = None,
                    at: Column | None = None, partition_col: str | None = None,
-                   partition_of: Column | None = None, schema: T.StructType | None = None) -> None:
+                   partition_of: Column | None = None, schema: T.StructType | None = None,
+                   check: bool = True) -> None:
     """Partial merge: on a match only ``update_cols`` change and ``updated_date`` is stamped;
     a new key is inserted with ``created_date`` stamped and ``updated_date`` NULL.
 
     ``removed_keys`` lists keys to delete (their new version no longer belongs in
     the table). Which side is present is tested with flags, never by
-    coalescing values, so an update to NULL is kept.
+    coalescing values, so an update to NULL is kept. Pass ``check=False`` only
+    when the staged keys are unique by construction.
     """
     keys = list(keys)
     update_cols = list(update_cols)
     now = at if at is not None else F.current_timestamp()
-    check_merge_keys(staged, keys, "staged rows")
+    if check:
+        check_merge_keys(staged, keys, "staged rows")
     cols = [f.name for f in schema.fields] if schema is not None else staged.columns
     src = staged.withColumn("created_date", now.cast("timestamp")).withColumn(
         "updated_date", F.lit(None).cast("timestamp")).select(*cols)
@@ -135,12 +141,16 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
         writer.parquet(path)
         return
     target = read_table(spark, path, src.schema)
-    touched = None
+    touched, removal_only = None, []
     if partition_col is not None:
-        touched_df = src.select(partition_col)
+        # One small job: every touched partition, flagged when only removals reach it
+        # (only such a partition can end up empty).
+        marks = src.select(partition_col, F.lit(1).alias("_src"))
         if removed is not None:
-            touched_df = touched_df.unionByName(removed.select(partition_col))
-        touched = _touched_values(touched_df, partition_col)
+            marks = marks.unionByName(removed.select(partition_col, F.lit(0).alias("_src")))
+        flags = marks.groupBy(partition_col).agg(F.max("_src").alias("_src")).collect()
+        touched = [r[0] for r in flags]
+        removal_only = [r[0] for r in flags if r[1] == 0]
         target = target.where(F.col(partition_col).isin(touched))
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = src.withColumn("_in_source", F.lit(True)).alias("s")
@@ -164,21 +174,23 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
     merged = merged.select(*src.columns)
     if partition_col is None:
         write_snapshot(merged.checkpoint(eager=True), path)
+    elif not removal_only:
+        overwrite_partitions(merged, path, partition_col)
     else:
         _replace_partitions(spark, merged, path, partition_col, touched, src.schema)
 
 
 def replace_groups(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
-                   touched: list) -> None:
+                   touched: list, present: list | None = None) -> None:
     """Replace whole partitions (seasons, say): ``rows`` holds their new contents.
 
     Touched partitions absent from ``rows`` are cleared; other partitions keep
-    their files.
+    their files. ``present`` lists the partition values in ``rows`` if known.
     """
     if not table_exists(spark, path):
         write_partitioned(rows, path, partition_col)
         return
-    _replace_partitions(spark, rows, path, partition_col, list(touched), rows.schema)
+    _replace_partitions(spark, rows, path, partition_col, list(touched), rows.schema, present)
 
 
 # ---------------------------------------------------------------- catalog

@@ -23,9 +23,10 @@ class RacingData:
     """Processed and presentation tables derived from the raw feeds in ``landing_dir``."""
 
     def __init__(self, spark: SparkSession, landing_dir: str, snapshot_date: str = DEFAULT_SNAPSHOT_DATE,
-                 at=None):
+                 at=None, upto: str | None = None):
+        """``upto``: only batches with a file_date up to this one count (the state after that batch)."""
         self.spark = spark
-        self.raw = Landing(spark, landing_dir)
+        self.raw = Landing(spark, landing_dir, upto)
         self.snapshot_date = snapshot_date
         self.at = at
 

@@ -15,25 +15,31 @@ from pyspark.sql import functions as F
 from chequered.sources.schemas import BATCH_FEEDS, RAW_SCHEMAS
 
 
-def read_feed(spark: SparkSession, landing_dir: str, feed: str) -> DataFrame:
-    """Read one raw feed from ``<landing_dir>/<feed>.parquet`` in its declared types."""
+def read_feed(spark: SparkSession, landing_dir: str, feed: str, upto: str | None = None) -> DataFrame:
+    """Read one raw feed from ``<landing_dir>/<feed>.parquet`` in its declared types.
+
+    ``upto`` keeps only batches dated up to that file_date (pushed to the scan).
+    """
     schema = RAW_SCHEMAS[feed]
     df = spark.read.parquet(f"{landing_dir.rstrip('/')}/{feed}.parquet")
     cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
     if feed in BATCH_FEEDS:
         cols.append(F.col("file_date").cast("string").alias("file_date"))
+        if upto is not None:
+            df = df.where(F.col("file_date") <= F.lit(upto))
     return df.select(*cols)
 
 
 class Landing:
     """Lazy access to the eight raw feeds of one landing folder."""
 
-    def __init__(self, spark: SparkSession, landing_dir: str):
+    def __init__(self, spark: SparkSession, landing_dir: str, upto: str | None = None):
         self.spark = spark
         self.landing_dir = landing_dir
+        self.upto = upto
 
     def feed(self, name: str) -> DataFrame:
-        return read_feed(self.spark, self.landing_dir, name)
+        return read_feed(self.spark, self.landing_dir, name, self.upto)
 
     def circuits(self) -> DataFrame:
         return self.feed("circuits")
