@@ -23,6 +23,8 @@ def pick_one_per_key(df: DataFrame, keys: Sequence[str], by: str, highest: bool
     aggregate, so a query that uses few columns reads and shuffles only those.
     """
     keys = list(keys)
+    if by in keys:
+        raise ValueError(f"the choosing column {by!r} cannot also be a key column")
     others = [c for c in df.columns if c not in keys and c != by]
     pick = F.max_by if highest else F.min_by
     ext = F.max if highest else F.min
