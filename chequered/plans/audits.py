@@ -120,3 +120,15 @@ def rows_per_race_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.lit(name).alias("table_name"), "race_id", "row_count")
         for name, t in (("results", m.results), ("lap_times", m.lap_times), ("pit_stops", m.pit_stops))]
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", F.col("race_id").desc())
+
+
+# ---------------------------------------------------------------- reference SQL
+TOUCHED_SEASONS_SQL = """
+SELECT DISTINCT r.file_date, s.year AS race_year FROM results r JOIN races s ON s.raceId = r.raceId
+"""
+
+DUPLICATE_RESULT_KEYS_SQL = """
+SELECT raceId AS race_id, driverId AS driver_id, file_date, min(resultId) AS kept_result_id,
+  CAST(count(DISTINCT resultId) AS BIGINT) AS result_ids, CAST(count(*) AS BIGINT) AS rows
+FROM results GROUP BY raceId, driverId, file_date HAVING count(DISTINCT resultId) >= 2
+"""

@@ -210,3 +210,59 @@ def approx_distinct_drivers_per_season(spark: SparkSession, landing_dir: str) ->
     rows = m.raw.results().select("raceId", "driverId").join(races, "raceId")
     return rows.groupBy("race_year").agg(
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB SQL over the raw feeds (the result layers come from processed.RESULTS_LAYERS_SQL).
+def _with_current(body: str) -> str:
+    from chequered.plans import processed
+    return ("WITH " + processed.RESULTS_LAYERS_SQL.strip() + ",\n"
+            "cur AS (SELECT c.*, r.year AS race_year, r.date AS race_date_text, r.circuitId AS circuit_id "
+            "FROM results_current c JOIN races r ON r.raceId = c.race_id)\n" + body)
+
+
+DRIVER_CAREER_SUMMARY_SQL = _with_current("""
+SELECT cur.driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+  min(race_year) AS first_season, max(race_year) AS last_season,
+  CAST(count(DISTINCT race_year) AS BIGINT) AS seasons, CAST(count(*) AS BIGINT) AS starts,
+  CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS wins,
+  CAST(count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS BIGINT) AS podiums, sum(points) AS points
+FROM cur JOIN drivers d ON d.driverId = cur.driver_id
+GROUP BY cur.driver_id, d.name.forename, d.name.surname
+""")
+
+CIRCUIT_WINNERS_SQL = _with_current("""
+SELECT circuit_id, driver_id, wins,
+  CAST(rank() OVER (PARTITION BY circuit_id ORDER BY wins DESC) AS INTEGER) AS rank
+FROM (SELECT circuit_id, driver_id, CAST(count(*) AS BIGINT) AS wins FROM cur WHERE position = 1 GROUP BY ALL)
+""")
+
+POLE_CONVERSION_SQL = _with_current("""
+SELECT race_year, CAST(count(*) AS BIGINT) AS poles,
+  CAST(count(*) FILTER (WHERE position = 1) AS BIGINT) AS converted,
+  count(*) FILTER (WHERE position = 1) / count(*) AS rate
+FROM cur WHERE grid = 1 GROUP BY race_year
+""")
+
+RETIREMENT_RATES_SQL = _with_current("""
+SELECT race_year, constructor_id, CAST(count(*) AS BIGINT) AS entries,
+  CAST(count(position) AS BIGINT) AS classified, 1 - count(position) / count(*) AS dnf_rate
+FROM cur GROUP BY race_year, constructor_id
+""")
+
+WINNING_MARGINS_SQL = _with_current("""
+SELECT race_id, max(driver_id) FILTER (WHERE position = 1) AS winner_id,
+  max(driver_id) FILTER (WHERE position = 2) AS runner_up_id,
+  max(milliseconds) FILTER (WHERE position = 2) - max(milliseconds) FILTER (WHERE position = 1) AS margin_ms
+FROM results_current GROUP BY race_id
+HAVING count(*) FILTER (WHERE position = 1) = 1 AND count(*) FILTER (WHERE position = 2) = 1
+  AND max(milliseconds) FILTER (WHERE position = 1) IS NOT NULL
+  AND max(milliseconds) FILTER (WHERE position = 2) IS NOT NULL
+""")
+
+POINTS_PROGRESSION_SQL = _with_current("""
+SELECT race_year, driver_id, race_id, points,
+  sum(coalesce(points, 0)) OVER (PARTITION BY race_year, driver_id ORDER BY race_date_text, race_id
+    ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
+FROM cur
+""")

@@ -143,3 +143,27 @@ def heavy_hitter_lap_drivers(spark: SparkSession, landing_dir: str) -> DataFrame
     return counts.select(F.col("driverId").alias("driver_id"),
                          (F.col("_rows") / F.lit(float(total))).alias("share_estimate")).where(
         F.col("share_estimate") >= F.lit(HEAVY_HITTER_SHARE))
+
+
+# ---------------------------------------------------------------- reference SQL
+def _with_laps(body: str) -> str:
+    from chequered.plans import processed
+    return "WITH " + processed.LAPS_STORED_SQL.strip() + "\n" + body
+
+
+LAP_TIME_SUMMARY_SQL = _with_laps("""
+SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS laps, min(milliseconds) AS best_ms,
+  avg(milliseconds) AS mean_ms, quantile_cont(milliseconds, 0.5) AS median_ms,
+  CAST(sum(milliseconds) AS BIGINT) AS total_ms
+FROM laps_stored GROUP BY race_id, driver_id
+""")
+
+FASTEST_LAP_PER_RACE_SQL = _with_laps("""
+SELECT race_id, driver_id, lap, milliseconds FROM laps_stored
+WHERE milliseconds = (SELECT min(milliseconds) FROM laps_stored l2 WHERE l2.race_id = laps_stored.race_id)
+""")
+
+LAPS_LED_SQL = _with_laps("""
+SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS laps_led FROM laps_stored WHERE position = 1
+GROUP BY race_id, driver_id
+""")

@@ -80,3 +80,16 @@ def qualifying_vs_result(spark: SparkSession, landing_dir: str) -> DataFrame:
     gained = F.when(F.col("grid") != 0, F.col("grid") - F.col("finish_position"))
     return joined.select("race_id", "driver_id", "quali_position", "grid", "finish_position",
                          gained.cast("int").alias("places_gained"))
+
+
+# ---------------------------------------------------------------- reference SQL
+def _with_pits(body: str) -> str:
+    from chequered.plans import processed
+    return "WITH " + processed.PITS_STORED_SQL.strip() + "\n" + body
+
+
+PIT_STOP_SUMMARY_SQL = _with_pits("""
+SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS stops, CAST(sum(milliseconds) AS BIGINT) AS total_ms,
+  min(milliseconds) AS fastest_ms, max(lap) AS last_lap
+FROM pits_stored GROUP BY race_id, driver_id
+""")
