@@ -62,58 +62,58 @@ def dominance_trend(scored: DataFrame, by: str, min_finishes: int, k: int) -> Da
 
 def dominant_drivers(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All-time dominant drivers: at least 50 scored finishes, best mean score first."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "driver_name", DRIVER_MIN_FINISHES)
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "driver_name", DRIVER_MIN_FINISHES)
 
 
 def dominant_drivers_2011_2020(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant drivers of the 2011-2020 seasons, the minimum counted inside the era."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "driver_name", DRIVER_MIN_FINISHES,
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "driver_name", DRIVER_MIN_FINISHES,
                              DRIVER_ERAS["2011_2020"])
 
 
 def dominant_drivers_2001_2010(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant drivers of the 2001-2010 seasons, the minimum counted inside the era."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "driver_name", DRIVER_MIN_FINISHES,
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "driver_name", DRIVER_MIN_FINISHES,
                              DRIVER_ERAS["2001_2010"])
 
 
 def dominant_teams(spark: SparkSession, landing_dir: str) -> DataFrame:
     """All-time dominant teams over both cars' scored finishes: at least 100, best mean first."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "team_name", TEAM_MIN_FINISHES)
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES)
 
 
 def dominant_teams_2011_2020(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant teams of the 2011-2020 seasons."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "team_name", TEAM_MIN_FINISHES,
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES,
                              TEAM_ERAS["2011_2020"])
 
 
 def dominant_teams_2001_2011(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant teams of the 2001-2011 seasons (this era overlaps the next by one season)."""
-    return dominance_summary(RacingData(spark, landing_dir).scored, "team_name", TEAM_MIN_FINISHES,
+    return dominance_summary(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES,
                              TEAM_ERAS["2001_2011"])
 
 
 def driver_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant drivers with their global rank by mean score."""
-    return dominance_ranking(RacingData(spark, landing_dir).scored, "driver_name", DRIVER_MIN_FINISHES,
+    return dominance_ranking(RacingData(spark, landing_dir).scored_rows, "driver_name", DRIVER_MIN_FINISHES,
                              "driver_rank")
 
 
 def team_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Dominant teams with their global rank by mean score."""
-    return dominance_ranking(RacingData(spark, landing_dir).scored, "team_name", TEAM_MIN_FINISHES, "team_rank")
+    return dominance_ranking(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES, "team_rank")
 
 
 def top_driver_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season-by-season figures of the all-time top ten drivers."""
-    return dominance_trend(RacingData(spark, landing_dir).scored, "driver_name", DRIVER_MIN_FINISHES,
+    return dominance_trend(RacingData(spark, landing_dir).scored_rows, "driver_name", DRIVER_MIN_FINISHES,
                            TOP_DRIVERS)
 
 
 def top_team_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Season-by-season figures of the all-time top five teams."""
-    return dominance_trend(RacingData(spark, landing_dir).scored, "team_name", TEAM_MIN_FINISHES, TOP_TEAMS)
+    return dominance_trend(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES, TOP_TEAMS)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -73,6 +73,12 @@ class RacingData:
         return presentation.race_results_rows(self.current_results, self.races, self.circuits, self.drivers,
                                               self.constructors, self.at)
 
+    @cached_property
+    def scored_rows(self) -> DataFrame:
+        """Scored top-ten finishes without the audit dates: what the dominance reports read."""
+        return presentation.scored_finishes(self.current_results, self.races, self.drivers,
+                                            self.constructors).drop("file_date")
+
     @cached_property
     def scored(self) -> DataFrame:
         """calculated_race_results as the batch-by-batch partial upserts leave it."""

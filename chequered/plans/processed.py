@@ -97,8 +97,15 @@ def results_batch(raw: DataFrame, at=None) -> DataFrame:
 
 
 def stored_results(raw: DataFrame, at=None) -> DataFrame:
-    """The processed results table after loading every batch in date order."""
-    return pick_one_per_key(results_batch(raw, at), list(RESULTS_KEY), by="file_date", highest=True)
+    """The processed results table after loading every batch in date order.
+
+    Every key used on the way (race and driver per batch, result and race,
+    race and driver) contains the race id, so the rows are clustered by race
+    once and the deduplication steps that follow need no further shuffle.
+    """
+    typed = results_typed(raw, at).repartition("race_id")
+    batch = pick_one_per_key(typed, ["race_id", "driver_id", "file_date"], by="result_id")
+    return pick_one_per_key(batch, list(RESULTS_KEY), by="file_date", highest=True)
 
 
 def current_results(stored: DataFrame) -> DataFrame:
