@@ -70,3 +70,33 @@ def rank_globally(df: DataFrame, order: OrderSpec, name: str = "rank", partition
         c = df[k].eqNullSafe(ranked_keys[r])
         cond = c if cond is None else cond & c
     return df.join(ranked_keys, cond, "inner").drop(*renamed)
+
+
+def running_total(df: DataFrame, partition_by: Sequence[str], order: OrderSpec, value: Column,
+                  name: str, partitions: int | None = None) -> DataFrame:
+    """Running sum of ``value`` within each ``partition_by`` group, rows taken in ``order`` (which must be
+    unique within a group), without holding any group in one task.
+
+    Rows are range-partitioned on the group and order columns, so a large group is
+    spread over several partitions; each partition adds the group's total from the
+    partitions before it. The range-partitioned rows are checkpointed reliably so
+    both passes see the same partitioning.
+    """
+    spark = df.sparkSession
+    if spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError("running_total needs spark.checkpoint.dir (SparkContext.setCheckpointDir) to be set")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    groups = list(partition_by)
+    sort_exprs = [F.col(g).asc_nulls_last() for g in groups] + _sort_exprs(order)
+    ranged = (df.withColumn("_value", value).repartitionByRange(n, *sort_exprs)
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    chunk = ranged.groupBy("_part", *groups).agg(F.sum("_value").alias("_chunk"))
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = chunk.select("_part", *groups, F.coalesce(F.sum("_chunk").over(earlier), F.lit(0)).alias("_offset"))
+    upto = (Window.partitionBy("_part", *groups).orderBy(*_sort_exprs(order))
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    joined = ranged.join(offsets.withColumnsRenamed({g: f"_o_{g}" for g in groups + ["_part"]}),
+                         [ranged["_part"] == F.col("_o__part")]
+                         + [ranged[g].eqNullSafe(F.col(f"_o_{g}")) for g in groups], "inner")
+    out = joined.withColumn(name, F.col("_offset") + F.sum("_value").over(upto))
+    return out.drop("_value", "_part", "_offset", *[f"_o_{g}" for g in groups + ["_part"]])

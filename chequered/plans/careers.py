@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chequered.operators.ranking import rank_within
+from chequered.operators.ranking import rank_within, running_total
 from chequered.plans.model import RacingData
 
 # Points of positions 1 to 10 on the modern scale used for the what-if standings.
@@ -75,13 +75,16 @@ def season_champions(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 
 def points_progression(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Each driver's running season points, race by race in calendar order."""
+    """Each driver's running season points, race by race in calendar order.
+
+    A driver who races in every race of a season is a large group, so the running
+    total is a distributed prefix sum rather than one window per driver.
+    """
     m = RacingData(spark, landing_dir)
-    w = (Window.partitionBy("race_year", "driver_id").orderBy("race_date_text", "race_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return m.results_with_races.select(
-        "race_year", "driver_id", "race_id", "points",
-        F.sum(F.coalesce(F.col("points"), F.lit(0.0))).over(w).alias("cumulative_points"))
+    rows = m.results_with_races.select("race_year", "driver_id", "race_id", "points", "race_date_text")
+    out = running_total(rows, ["race_year", "driver_id"], [("race_date_text", False), ("race_id", False)],
+                        F.coalesce(F.col("points"), F.lit(0.0)), "cumulative_points")
+    return out.select("race_year", "driver_id", "race_id", "points", "cumulative_points")
 
 
 def teammate_head_to_head(spark: SparkSession, landing_dir: str) -> DataFrame:

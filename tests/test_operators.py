@@ -147,3 +147,15 @@ def test_upsert_columns_updates_inserts_and_removes(spark, scratch_dir):
     assert rows[1].name == "Ana" and rows[1].position == 2 and rows[1].updated_date is not None
     assert rows[4].updated_date is None and rows[4].created_date is not None
     assert rows[2].updated_date is None
+
+
+def test_running_total_matches_window_with_a_hot_group(spark):
+    from pyspark.sql import Window
+    from chequered.operators.ranking import running_total
+    # Group 1 holds most rows; values include NULL-free floats and ties in value.
+    rows = [(1, i, float(i % 5)) for i in range(500)] + [(2, i, 1.5) for i in range(7)] + [(None, 0, 2.0)]
+    df = spark.createDataFrame(rows, "g INT, o INT, v DOUBLE")
+    got = {(r.g, r.o): r.c for r in running_total(df, ["g"], [("o", False)], F.col("v"), "c", partitions=6).collect()}
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r.g, r.o): r.c for r in df.select("g", "o", F.sum("v").over(w).alias("c")).collect()}
+    assert got == want
