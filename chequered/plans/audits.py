@@ -122,7 +122,7 @@ def rows_per_race_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts).orderBy("table_name", F.col("race_id").desc())
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 TOUCHED_SEASONS_SQL = """
 SELECT DISTINCT r.file_date, s.year AS race_year FROM results r JOIN races s ON s.raceId = r.raceId
 """

@@ -215,7 +215,7 @@ def approx_distinct_drivers_per_season(spark: SparkSession, landing_dir: str) ->
         F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB SQL over the raw feeds (the result layers come from processed.RESULTS_LAYERS_SQL).
 def _with_current(body: str) -> str:
     from chequered.plans import processed

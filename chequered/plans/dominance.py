@@ -116,7 +116,7 @@ def top_team_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
     return dominance_trend(RacingData(spark, landing_dir).scored_rows, "team_name", TEAM_MIN_FINISHES, TOP_TEAMS)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB SQL over the raw feeds: the same reports from the scored finishes.
 def _summary_sql(by: str, min_finishes: int, seasons: tuple[int, int] | None = None) -> str:
     where = f"WHERE race_year BETWEEN {seasons[0]} AND {seasons[1]}" if seasons else ""

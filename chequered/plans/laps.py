@@ -145,7 +145,7 @@ def heavy_hitter_lap_drivers(spark: SparkSession, landing_dir: str) -> DataFrame
         F.col("share_estimate") >= F.lit(HEAVY_HITTER_SHARE))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 def _with_laps(body: str) -> str:
     from chequered.plans import processed
     return "WITH " + processed.LAPS_STORED_SQL.strip() + "\n" + body

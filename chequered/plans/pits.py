@@ -82,7 +82,7 @@ def qualifying_vs_result(spark: SparkSession, landing_dir: str) -> DataFrame:
                          gained.cast("int").alias("places_gained"))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 def _with_pits(body: str) -> str:
     from chequered.plans import processed
     return "WITH " + processed.PITS_STORED_SQL.strip() + "\n" + body

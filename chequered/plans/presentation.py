@@ -139,7 +139,7 @@ def race_calendar_rows(races: DataFrame, circuits: DataFrame) -> DataFrame:
         "longitude")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB SQL (common table expressions, after processed.RESULTS_LAYERS_SQL):
 # the wide race results and the scored top-ten finishes.
 RACE_RESULTS_SQL = r"""

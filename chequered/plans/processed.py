@@ -166,7 +166,7 @@ def stored_qualifying(raw: DataFrame, at=None) -> DataFrame:
         "ingestion_date", load_time(at))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB SQL over the raw feeds registered as views under their own names. Each
 # constant is a list of common table expressions that later queries build on:
 # typed, batch-deduplicated, stored and current results.

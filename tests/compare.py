@@ -1,4 +1,4 @@
-"""Compare a Spark result with DuckDB reference SQL over the same raw Parquet feeds."""
+"""Compare a Spark result with DuckDB check SQL over the same raw Parquet feeds."""
 
 from __future__ import annotations
 
@@ -65,7 +65,7 @@ def assert_same_rows(spark_df, sql: str, data_dir: str, columns: list[str] | Non
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
     g = sorted(rows_of(got, columns), key=_key)
     w = sorted(rows_of(want, columns), key=_key)
-    assert len(g) == len(w), f"{len(g)} rows, reference has {len(w)}"
+    assert len(g) == len(w), f"{len(g)} rows, DuckDB has {len(w)}"
     for a, b in zip(g, w):
         assert _same(a, b), f"{a} != {b}"
 

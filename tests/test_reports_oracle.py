@@ -1,4 +1,4 @@
-"""Reports against DuckDB reference SQL over the same raw feeds (sf0.01 and the odd-rows copy)."""
+"""Reports against DuckDB check SQL over the same raw feeds (sf0.01 and the odd-rows copy)."""
 
 import os
 
@@ -44,11 +44,11 @@ def feeds(request, data_root):
 
 
 @pytest.mark.parametrize("name,query,sql", CASES, ids=[c[0] for c in CASES])
-def test_report_matches_reference(spark, feeds, name, query, sql):
+def test_report_matches_duckdb(spark, feeds, name, query, sql):
     assert_same_rows(query(spark, feeds), sql, feeds)
 
 
-def test_tables_match_reference(spark, feeds):
+def test_tables_match_duckdb(spark, feeds):
     m = RacingData(spark, feeds)
     assert_same_rows(m.race_results.drop("created_date"), presentation.RACE_RESULTS_TABLE_SQL, feeds)
     assert_same_rows(m.scored.drop("created_date", "updated_date"), presentation.CALCULATED_RACE_RESULTS_SQL, feeds)
