@@ -96,6 +96,8 @@ def judge_documents(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (
         100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    return rows.select("doc", *(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
-                       (~failed & (F.length("clean_text") >= LEAST_KEPT * F.col("n_chars"))).alias("kept"),
-                       "clean_text")
+    verdict = F.struct(*(F.col(c).cast("long").alias(c) for c in counts), failed.alias("base_failed"),
+                       (~failed & (F.length("clean_text") >= LEAST_KEPT * F.col("n_chars"))).alias("kept"), "clean_text")
+    # Exploding the one verdict keeps a later filter on it above all these steps. Pushed below them, the filter would
+    # work out each array anew for every element of the next.
+    return rows.select("doc", F.explode(F.array(verdict)).alias("verdict")).select("doc", "verdict.*")
