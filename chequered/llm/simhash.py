@@ -73,7 +73,7 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
 
     A dense cluster would give a link for each of its pairs. Hence fingerprints
     first join a hub, the smallest one that shares a whole segment, if it is close
-    enough. The search then links hubs: it leaves out pairs with the same hub
+    enough, and that hub's own hub. The search then links hubs: it leaves out pairs with the same hub
     and reports those between two hubs once. What can be reached stays the same.
     """
     if not 0 <= max_distance <= 5:
@@ -87,13 +87,18 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE) -> Da
     near_hub = stored(whole.join(hubs, "key").groupBy("fingerprint").agg(
         F.min(F.when(close, F.col("hub")).otherwise(bits)).alias("hub")), "hubs")
 
-    variants = near_hub.select("fingerprint", "hub", F.explode(F.array(
+    hub_of_hub = near_hub.select(F.col("fingerprint").alias("hub"), F.col("hub").alias("next"))
+    reached = near_hub.join(hub_of_hub, "hub").select("fingerprint", F.col("next").alias("hub"))
+    variants = reached.select("fingerprint", "hub", F.explode(F.array(
         *(F.shiftleft(_segment(bits, start, length, blank), 6).bitwiseOR(F.lit(blank)).cast("int")
           for start, length in SEGMENTS for blank in range(start, start + length)))).alias("key"))
     a, b = variants.alias("a"), variants.alias("b")
     differ = F.col("a.fingerprint").bitwiseXOR(F.col("b.fingerprint"))
+    # Equal segments agree under every blank; only the first one counts then.
+    blank = F.col("a.key").bitwiseAND(F.lit(63))
+    counts = (F.getbit(differ, blank) == 1) | blank.isin([start for start, _ in SEGMENTS])
     between = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.hub") < F.col("b.hub"))
-                     & (F.bit_count(differ) <= max_distance))
+                     & (F.bit_count(differ) <= max_distance) & counts)
     pairs = between.select(F.col("a.hub").alias("a"), F.col("b.hub").alias("b")).distinct()
     return pairs.union(near_hub.where("hub < fingerprint").select("hub", "fingerprint"))
 
