@@ -26,7 +26,7 @@ CENTROIDS = 4
 # A cluster needs this share of an average cluster's texts.
 LEAST_SHARE = 0.3
 # Documents learned from: at most so many for each language, those whose ids have the lowest hashes.
-SAMPLE_PER_LANGUAGE = 1500
+SAMPLE_PER_LANGUAGE = 1000
 UNKNOWN = "und"
 # Cosine by which a text may fall below the least similar one learned from.
 MARGIN = 0.1

@@ -26,7 +26,7 @@ SIZES = (1, 3, 4)
 LATENT = 48
 NEIGHBOURS = 25
 # Documents learned from: at most so many for each label, those whose ids have the lowest hashes.
-SAMPLE_PER_LABEL = 1500
+SAMPLE_PER_LABEL = 1000
 # Repeated words are compared at these distances.
 REPEAT_DISTANCES = (1, 2, 3)
 # Score from which a document counts as good.
