@@ -23,13 +23,17 @@ from chequered.operators.dedupe import check_merge_keys
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when a table folder with at least one data file exists at ``path``."""
+    """True when the folder at ``path`` holds a data file, whether or not its writer left a success marker."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return False
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS"))
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():  # ends at the first data file
+        if not files.next().getPath().getName().startswith(("_", ".")):
+            return True
+    return False
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
@@ -72,11 +76,14 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str, parti
     if not emptied:
         overwrite_partitions(merged, path, partition_col)
         return
-    # Dynamic overwrite cannot clear a partition that ends up with no rows, so the
-    # table is rewritten whole from a reliable checkpoint of its new contents.
-    untouched = read_table(spark, path, schema).where(~F.col(partition_col).isin(touched))
-    full = untouched.unionByName(merged).checkpoint(eager=True)
-    write_partitioned(full, path, partition_col)
+    # Dynamic overwrite leaves a partition without new rows as it is. So the others are written
+    # first, and then each emptied partition is overwritten by itself, with no rows.
+    if present:
+        overwrite_partitions(merged, path, partition_col)
+    rest = T.StructType([f for f in schema.fields if f.name != partition_col])
+    for value in emptied:
+        folder = f"{path.rstrip('/')}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
 
 
 def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
@@ -93,7 +100,7 @@ def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
         check_merge_keys(source, keys)
     src = source if partition_col is None else source.withColumn(partition_col, partition_of)
     if not table_exists(spark, path):
-        writer = src.write.mode("overwrite")
+        writer = src.write.mode("append")  # never replaces rows, should another writer have been faster
         if partition_col is not None:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
@@ -135,7 +142,7 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
         src = src.withColumn(partition_col, partition_of)
         removed = removed.withColumn(partition_col, partition_of) if removed is not None else None
     if not table_exists(spark, path):
-        writer = src.write.mode("overwrite")
+        writer = src.write.mode("append")  # never replaces rows, should another writer have been faster
         if partition_col is not None:
             writer = writer.partitionBy(partition_col)
         writer.parquet(path)
@@ -206,19 +213,40 @@ def create_layer(spark: SparkSession, database: str, location: str) -> None:
 
 
 def reset_layers(spark: SparkSession, layers: dict[str, str]) -> None:
-    """Drop each namespace with its table entries and recreate it empty at the given location.
+    """Empty each namespace of its table entries; create those missing at the given location.
 
-    Tables are external, so their files stay where they are; pass fresh
-    locations to start from empty folders.
+    Only entries go: the tables are external, and their files stay where they
+    are. Raises ValueError for a managed table, whose files would go with it.
     """
     for database, location in layers.items():
-        spark.sql(f"DROP DATABASE IF EXISTS `{database}` CASCADE")
         create_layer(spark, database, location)
+        for table in spark.catalog.listTables(database):
+            if not table.isTemporary:
+                _forget_table(spark, database, table.name)
+
+
+def _forget_table(spark: SparkSession, database: str, name: str) -> None:
+    if spark.catalog.getTable(f"`{database}`.`{name}`").tableType != "EXTERNAL":
+        raise ValueError(f"{database}.{name} is a managed table; dropping it would delete its files")
+    spark.sql(f"DROP TABLE `{database}`.`{name}`")
+
+
+def _points_elsewhere(spark: SparkSession, database: str, name: str, path: str) -> bool:
+    if not spark.catalog.tableExists(f"`{database}`.`{name}`"):
+        return False
+    stored_at = spark.sql(f"DESCRIBE TABLE EXTENDED `{database}`.`{name}`").where("col_name = 'Location'").first()[1]
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    return to_path(stored_at).toUri().getPath() != to_path(path).toUri().getPath()
 
 
 def register_table(spark: SparkSession, database: str, name: str, path: str,
                    partitioned: bool = False) -> None:
-    """Expose a table folder as ``database.name`` and pick up its partitions."""
+    """Expose a table folder as ``database.name`` and pick up its partitions.
+
+    A name that stood for another folder is pointed at this one.
+    """
+    if _points_elsewhere(spark, database, name, path):
+        _forget_table(spark, database, name)
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` USING parquet LOCATION {_sql_str(path)}")
     if partitioned:
         spark.sql(f"ALTER TABLE `{database}`.`{name}` RECOVER PARTITIONS")
