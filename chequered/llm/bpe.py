@@ -29,7 +29,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Distinct pieces remembered by one Python worker before it starts afresh.
-REMEMBERED_PIECES = 500_000
+REMEMBERED_PIECES = 350_000
 # Characters up to which pieces are encoded together and remembered; a longer piece has a queue of its own.
 SHORT_PIECE = 64
 # Characters of text encoded at once.
