@@ -255,7 +255,9 @@ def register_table(spark: SparkSession, database: str, name: str, path: str,
 
 def create_typed_table(spark: SparkSession, database: str, name: str, path: str, ddl: str,
                        partition_cols: Sequence[str] = ()) -> None:
-    """Create an empty typed table if it is missing."""
+    """Create an empty typed table if it is missing; a name that stood for another folder is pointed at this one."""
+    if _points_elsewhere(spark, database, name, path):
+        _forget_table(spark, database, name)
     parts = f" PARTITIONED BY ({', '.join(partition_cols)})" if partition_cols else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({ddl}) USING parquet{parts} "
               f"LOCATION {_sql_str(path)}")
