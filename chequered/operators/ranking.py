@@ -13,6 +13,7 @@ rows per partition travel.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,6 +32,22 @@ def rank_within(df: DataFrame, partition_by: Sequence[str], order: OrderSpec, na
     return df.withColumn(name, F.rank().over(w))
 
 
+def rank_scores_within(df: DataFrame, partition_by: Sequence[str], order: OrderSpec, name: str = "rank") -> DataFrame:
+    """``rank_within`` for groups of any size whose order columns take few distinct values (points, wins).
+
+    Rows with equal values are counted first, so that the window holds each
+    distinct value of a group once, not its rows.
+    """
+    keys = [*partition_by, *(c for c, _ in order)]
+    ahead = (Window.partitionBy(*partition_by).orderBy(*_sort_exprs(order))
+             .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).select(
+        *[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)],
+        (F.lit(1) + F.coalesce(F.sum("_rows").over(ahead), F.lit(0))).cast("int").alias(name))
+    same = reduce(Column.__and__, [df[k].eqNullSafe(ranked[f"_key{i}"]) for i, k in enumerate(keys)])
+    return df.join(ranked, same).drop(*[f"_key{i}" for i in range(len(keys))])
+
+
 def top_k_with_ties(df: DataFrame, order: OrderSpec, k: int, name: str = "rank") -> DataFrame:
     """Rows whose global competition rank is at most ``k``; a tie at rank k keeps every tied row."""
     w = Window.orderBy(*_sort_exprs(order))
@@ -100,3 +117,36 @@ def running_total(df: DataFrame, partition_by: Sequence[str], order: OrderSpec,
                          + [ranged[g].eqNullSafe(F.col(f"_o_{g}")) for g in groups], "inner")
     out = joined.withColumn(name, F.col("_offset") + F.sum("_value").over(upto))
     return out.drop("_value", "_part", "_offset", *[f"_o_{g}" for g in groups + ["_part"]])
+
+
+def number_runs(df: DataFrame, partition_by: Sequence[str], order: OrderSpec, value: str, name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Number, from 1 in each group, the runs of rows in a row with the same ``value``; a NULL is a run of its own.
+
+    Like ``running_total``, it holds no group in one task: runs are numbered inside
+    range partitions, and each partition starts where the ones before it end, on
+    the same number if a run goes on across the border.
+    """
+    spark = df.sparkSession
+    groups = list(partition_by)
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (df.repartitionByRange(n, *[F.col(g).asc_nulls_last() for g in groups], *_sort_exprs(order))
+              .withColumn("_part", F.spark_partition_id()).checkpoint(eager=True))
+    chunk = Window.partitionBy("_part", *groups).orderBy(*_sort_exprs(order))
+    begins = ~F.coalesce(F.col(value) == F.lag(value).over(chunk), F.lit(False))
+    local = ranged.withColumn("_begins", begins.cast("int")).withColumn(
+        "_run", F.sum("_begins").over(chunk.rowsBetween(Window.unboundedPreceding, Window.currentRow))).withColumn(
+        "_at", F.row_number().over(chunk))
+
+    # One row for each partition that a group reaches into.
+    by_part = Window.partitionBy(*groups).orderBy("_part")
+    chunks = local.groupBy("_part", *groups).agg(
+        F.max("_run").alias("_runs"), F.min_by(value, "_at").alias("_first"), F.max_by(value, "_at").alias("_last"))
+    chunks = chunks.withColumn("_goes_on", F.coalesce(
+        F.col("_first") == F.lag("_last").over(by_part), F.lit(False)).cast("int"))
+    before = F.coalesce(F.sum(F.col("_runs") - F.col("_goes_on")).over(
+        by_part.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    starts = chunks.select(*[F.col(c).alias(f"_o_{c}") for c in ["_part", *groups]],
+                           (before - F.col("_goes_on")).alias("_offset"))
+    same = reduce(Column.__and__, [local[c].eqNullSafe(starts[f"_o_{c}"]) for c in ["_part", *groups]])
+    return local.join(starts, same).withColumn(name, F.col("_offset") + F.col("_run")).select(*df.columns, name)

@@ -49,22 +49,51 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def _gathered(df: DataFrame, partition_col: str) -> DataFrame:
+    """Rows of one folder brought into few tasks, so that not every task writes a file into every folder.
+
+    Spark splits a folder's rows again where they are many.
+    """
+    return df.hint("rebalance", F.col(partition_col))
+
+
 def write_partitioned(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace a whole table, laid out in one folder per value of ``partition_col``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(partition_col).parquet(path)
+    (_gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "static")
+       .partitionBy(partition_col).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions present in ``df``; other partitions keep their files."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (_gathered(df, partition_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(partition_col).parquet(path))
 
 
+def _create(df: DataFrame, path: str, partition_col: str | None) -> None:
+    # Appending never replaces rows, should another writer have been faster.
+    if partition_col is None:
+        df.write.mode("append").parquet(path)
+    else:
+        _gathered(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
+
+
 def _touched_values(df: DataFrame, partition_col: str) -> list:
     # One value per touched storage partition: bounded by the table's partition count.
     return [r[0] for r in df.select(partition_col).distinct().collect()]
 
 
+def _touched_by(source: DataFrame, removed: DataFrame | None, partition_col: str) -> tuple[list, list]:
+    """Partitions that source rows or removed keys fall in, and those that only removed keys reach.
+
+    Only the latter can end up empty. One small job.
+    """
+    marks = source.select(partition_col, F.lit(1).alias("_src"))
+    if removed is not None:
+        marks = marks.unionByName(removed.select(partition_col, F.lit(0).alias("_src")))
+    flags = marks.groupBy(partition_col).agg(F.max("_src").alias("_src")).collect()
+    return [r[0] for r in flags], [r[0] for r in flags if r[1] == 0]
+
+
 def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partition_col: str,
                         touched: list, schema: T.StructType, present: list | None = None) -> None:
     """Overwrite the touched partitions with ``merged``; a touched partition left empty is cleared too.
@@ -88,32 +117,35 @@ def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str, parti
 
 def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
                 partition_col: str | None = None, partition_of: Column | None = None,
-                check: bool = True) -> None:
+                check: bool = True, removed_keys: DataFrame | None = None) -> None:
     """Merge ``source`` into the table at ``path``: matched keys are replaced whole, new keys inserted.
 
     Creates the table when missing. With ``check``, a source holding a NULL or a
-    repeated key is refused before anything is written. Only the partitions the
-    source touches are read and rewritten.
+    repeated key is refused before anything is written. ``removed_keys`` lists
+    keys whose stored rows go, whether or not the source has new ones. Only the
+    partitions that source and removed keys touch are read and rewritten.
     """
     keys = list(keys)
     if check:
         check_merge_keys(source, keys)
     src = source if partition_col is None else source.withColumn(partition_col, partition_of)
     if not table_exists(spark, path):
-        writer = src.write.mode("append")  # never replaces rows, should another writer have been faster
-        if partition_col is not None:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(path)
+        _create(src, path, partition_col)
         return
     target = read_table(spark, path, src.schema)
+    gone = src.select(*keys) if removed_keys is None else src.select(*keys).unionByName(removed_keys.select(*keys))
     if partition_col is None:
-        merged = target.join(src.select(*keys), keys, "left_anti").unionByName(src)
+        merged = target.join(gone, keys, "left_anti").unionByName(src)
         write_snapshot(merged.checkpoint(eager=True), path)
         return
-    touched = _touched_values(src, partition_col)
+    removed = None if removed_keys is None else removed_keys.select(*keys).withColumn(partition_col, partition_of)
+    touched, removal_only = _touched_by(src, removed, partition_col)
     target = target.where(F.col(partition_col).isin(touched))
-    merged = target.join(src.select(*keys), keys, "left_anti").unionByName(src)
-    overwrite_partitions(merged, path, partition_col)
+    merged = target.join(gone, keys, "left_anti").unionByName(src)
+    if removal_only:
+        _replace_partitions(spark, merged, path, partition_col, touched, src.schema)
+    else:
+        overwrite_partitions(merged, path, partition_col)
 
 
 def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequence[str],
@@ -142,22 +174,12 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
         src = src.withColumn(partition_col, partition_of)
         removed = removed.withColumn(partition_col, partition_of) if removed is not None else None
     if not table_exists(spark, path):
-        writer = src.write.mode("append")  # never replaces rows, should another writer have been faster
-        if partition_col is not None:
-            writer = writer.partitionBy(partition_col)
-        writer.parquet(path)
+        _create(src, path, partition_col)
         return
     target = read_table(spark, path, src.schema)
     touched, removal_only = None, []
     if partition_col is not None:
-        # One small job: every touched partition, flagged when only removals reach it
-        # (only such a partition can end up empty).
-        marks = src.select(partition_col, F.lit(1).alias("_src"))
-        if removed is not None:
-            marks = marks.unionByName(removed.select(partition_col, F.lit(0).alias("_src")))
-        flags = marks.groupBy(partition_col).agg(F.max("_src").alias("_src")).collect()
-        touched = [r[0] for r in flags]
-        removal_only = [r[0] for r in flags if r[1] == 0]
+        touched, removal_only = _touched_by(src, removed, partition_col)
         target = target.where(F.col(partition_col).isin(touched))
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = src.withColumn("_in_source", F.lit(True)).alias("s")

@@ -8,10 +8,10 @@ combines rows map-side and no group is ever held whole in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.operators.ranking import rank_within, running_total
+from chequered.operators.ranking import number_runs, rank_scores_within, rank_within, running_total
 from chequered.plans.model import RacingData
 
 # Points of positions 1 to 10 on the modern scale used for the what-if standings.
@@ -108,19 +108,13 @@ def driver_team_history(spark: SparkSession, landing_dir: str) -> DataFrame:
     A NULL constructor never continues a run, so each such result is a spell of its own.
     """
     m = RacingData(spark, landing_dir)
-    w = Window.partitionBy("driver_id").orderBy("race_date_text", "race_id")
     rows = m.results_with_races.select("driver_id", "constructor_id", "race_id", "race_date_text")
-    prev = F.lag("constructor_id").over(w)
-    starts = (F.row_number().over(w) == 1) | prev.isNull() | F.col("constructor_id").isNull() | (
-        prev != F.col("constructor_id"))
-    marked = rows.withColumn("_start", starts.cast("int"))
-    spells = marked.withColumn("_spell", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    spells = number_runs(rows, ["driver_id"], [("race_date_text", False), ("race_id", False)], "constructor_id", "_spell")
+    when = F.struct("race_date_text", "race_id")
     return spells.groupBy("driver_id", "_spell").agg(
         F.min("constructor_id").alias("constructor_id"),
-        F.min_by("race_id", F.struct("race_date_text", "race_id")).alias("first_race_id"),
-        F.max_by("race_id", F.struct("race_date_text", "race_id")).alias("last_race_id"),
-        F.min_by("race_date_text", F.struct("race_date_text", "race_id")).alias("first_date"),
-        F.max_by("race_date_text", F.struct("race_date_text", "race_id")).alias("last_date"),
+        F.min_by("race_id", when).alias("first_race_id"), F.max_by("race_id", when).alias("last_race_id"),
+        F.min("race_date_text").alias("first_date"), F.max("race_date_text").alias("last_date"),
         F.count(F.lit(1)).alias("races")).drop("_spell")
 
 
@@ -129,7 +123,7 @@ def circuit_winners(spark: SparkSession, landing_dir: str) -> DataFrame:
     m = RacingData(spark, landing_dir)
     wins = (m.results_with_races.where(F.col("position") == 1)
             .groupBy("circuit_id", "driver_id").agg(F.count(F.lit(1)).alias("wins")))
-    return rank_within(wins, ["circuit_id"], [("wins", True)], "rank")
+    return rank_scores_within(wins, ["circuit_id"], [("wins", True)], "rank")
 
 
 def pole_conversion(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -176,7 +170,7 @@ def rescored_standings_modern(spark: SparkSession, landing_dir: str) -> DataFram
                                      "driver_id")
     totals = rows.groupBy("race_year", "driver_id", "driver_name").agg(
         F.sum(score).cast("bigint").alias("total_points"), _count_if(F.col("position") == 1).alias("wins"))
-    return rank_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
+    return rank_scores_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
 
 
 def winning_margins(spark: SparkSession, landing_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.functions.columns import load_time, position_score, race_date
-from chequered.operators.ranking import rank_within
+from chequered.operators.ranking import rank_scores_within, rank_within
 from chequered.plans import processed
 
 SCORED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
@@ -78,7 +78,7 @@ def scored_finishes_rebuilt(raw_results: DataFrame, current: DataFrame, races: D
     """
     now = load_time(at)
     final = scored_finishes(current, races, drivers, constructors).drop("file_date")
-    versions = _qualifying_versions(processed.results_batch(raw_results), races, drivers, constructors)
+    versions = _qualifying_versions(processed.result_changes(raw_results), races, drivers, constructors)
     by_key = Window.partitionBy("driver_id", "race_id").orderBy("file_date")
     history = (versions.withColumn("_prev", F.lag("qualified").over(by_key))
                        .withColumn("_last", F.lead("file_date").over(by_key).isNull())
@@ -103,7 +103,7 @@ def _points_and_wins(rows: DataFrame, keys: list[str]) -> DataFrame:
 def driver_standings_rows(race_results: DataFrame) -> DataFrame:
     """Points, wins and season rank per season, driver name, team and nationality."""
     totals = _points_and_wins(race_results, ["race_year", "driver_name", "team", "driver_nationality"])
-    return rank_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
+    return rank_scores_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
 
 
 def constructor_standings_rows(race_results: DataFrame) -> DataFrame:
@@ -112,17 +112,6 @@ def constructor_standings_rows(race_results: DataFrame) -> DataFrame:
     return rank_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
 
 
-def seasons_touched(race_results: DataFrame, file_date: str) -> DataFrame:
-    """Seasons holding a race result from the given batch."""
-    return race_results.where(F.col("result_file_date") == F.lit(file_date)).select("race_year").distinct()
-
-
-def standings_of_seasons(race_results: DataFrame, seasons: DataFrame, teams: bool) -> DataFrame:
-    """Standings recomputed from every row of the given seasons."""
-    rows = race_results.join(seasons, "race_year", "left_semi")
-    return constructor_standings_rows(rows) if teams else driver_standings_rows(rows)
-
-
 def race_classification_rows(race_results: DataFrame, race_year: int, race_name: str) -> DataFrame:
     """One season's race (by exact name) as classified: most points first, NULL points last."""
     return (race_results.where((F.col("race_year") == F.lit(race_year)) & (F.col("race_name") == F.lit(race_name)))

@@ -12,7 +12,7 @@ the batch date and the load time. The batch feeds have two forms:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chequered.functions.columns import (double_or_null, full_name, int_or_null, load_time,
@@ -96,6 +96,23 @@ def results_batch(raw: DataFrame, at=None) -> DataFrame:
     return pick_one_per_key(results_typed(raw, at), ["race_id", "driver_id", "file_date"], by="result_id")
 
 
+def _results_by_race(raw: DataFrame, at=None) -> DataFrame:
+    typed = results_typed(raw, at).repartition("race_id")
+    return pick_one_per_key(typed, ["race_id", "driver_id", "file_date"], by="result_id")
+
+
+def result_changes(raw: DataFrame, at=None) -> DataFrame:
+    """What each batch changes in the current results: at most one row per race, driver and batch.
+
+    A batch's row counts unless an earlier batch brought a lower result id for the
+    same race and driver.
+    """
+    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("file_date")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    lowest = _results_by_race(raw, at).withColumn("_lowest", F.min("result_id").over(so_far))
+    return lowest.where(F.col("result_id") == F.col("_lowest")).drop("_lowest")
+
+
 def stored_results(raw: DataFrame, at=None) -> DataFrame:
     """The processed results table after loading every batch in date order.
 
@@ -103,9 +120,7 @@ def stored_results(raw: DataFrame, at=None) -> DataFrame:
     race and driver) contains the race id, so the rows are clustered by race
     once and the deduplication steps that follow need no further shuffle.
     """
-    typed = results_typed(raw, at).repartition("race_id")
-    batch = pick_one_per_key(typed, ["race_id", "driver_id", "file_date"], by="result_id")
-    return pick_one_per_key(batch, list(RESULTS_KEY), by="file_date", highest=True)
+    return pick_one_per_key(_results_by_race(raw, at), list(RESULTS_KEY), by="file_date", highest=True)
 
 
 def current_results(stored: DataFrame) -> DataFrame:
@@ -125,12 +140,17 @@ def lap_times_batch(raw: DataFrame, at=None) -> DataFrame:
 
 
 def stored_lap_times(raw: DataFrame, at=None) -> DataFrame:
-    """The processed lap_times table after every batch: per race, driver and lap the latest batch's row."""
+    """The processed lap_times table after every batch: per race, driver and lap the latest batch's row.
+
+    Rows are clustered by race once, which also serves the reports' grouping by race
+    and driver or by race and lap. Batch dates are compared as dates, not as text,
+    so that Spark can deduplicate by hashing instead of sorting.
+    """
     rows = raw.select(
         F.col("raceId").alias("race_id"), F.col("driverId").alias("driver_id"), "lap", "position", "time",
-        "milliseconds", F.col("file_date").cast("string").alias("file_date"))
-    return pick_one_per_key(rows, list(LAP_TIMES_KEY), by="file_date", highest=True).withColumn(
-        "ingestion_date", load_time(at))
+        "milliseconds", F.col("file_date").try_cast("date").alias("file_date")).repartition("race_id")
+    latest = pick_one_per_key(rows, list(LAP_TIMES_KEY), by="file_date", highest=True)
+    return latest.withColumn("file_date", F.col("file_date").cast("string")).withColumn("ingestion_date", load_time(at))
 
 
 def pit_stops_batch(raw: DataFrame, at=None) -> DataFrame:
