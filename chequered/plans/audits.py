@@ -132,3 +132,60 @@ SELECT raceId AS race_id, driverId AS driver_id, file_date, min(resultId) AS kep
   CAST(count(DISTINCT resultId) AS BIGINT) AS result_ids, CAST(count(*) AS BIGINT) AS rows
 FROM results GROUP BY raceId, driverId, file_date HAVING count(DISTINCT resultId) >= 2
 """
+
+LATE_RESULTS_REPORT_SQL = """
+SELECT DISTINCT resultId AS result_id, raceId AS race_id, driverId AS driver_id, file_date, first_batch,
+  date_diff('day', CAST(first_batch AS DATE), CAST(file_date AS DATE)) AS days_late,
+  CASE WHEN first_seen < file_date THEN 'correction' ELSE 'late' END AS kind
+FROM (SELECT *, min(file_date) OVER (PARTITION BY raceId) AS first_batch,
+        min(file_date) OVER (PARTITION BY resultId) AS first_seen FROM results)
+WHERE file_date > first_batch AND raceId IS NOT NULL
+"""
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{child}.{col}' AS reference, {col} AS missing_id, count(*) AS row_count FROM {child}
+WHERE {col} IS NOT NULL AND NOT EXISTS (FROM {parent} p WHERE p.{key} = {child}.{col}) GROUP BY {col}"""
+    for child, col, parent, key in REFERENCES)
+
+BATCH_MERGE_SUMMARY_SQL = "WITH " + processed.RESULTS_LAYERS_SQL + """
+SELECT file_date, count(*) FILTER (WHERE before IS NULL) AS inserted,
+  count(*) FILTER (WHERE before IS NOT NULL AND before <> now) AS updated,
+  count(*) FILTER (WHERE before = now) AS unchanged
+FROM (SELECT file_date, now, lag(now) OVER (PARTITION BY result_id, race_id ORDER BY file_date) AS before
+      FROM (SELECT file_date, result_id, race_id, CAST(to_json(struct_pack(driver_id, constructor_id, number, grid,
+              position, position_text, position_order, points, laps, time, milliseconds, fastest_lap, rank,
+              fastest_lap_time, fastest_lap_speed)) AS VARCHAR) AS now FROM results_batch))
+GROUP BY file_date
+"""
+
+RESULT_TIME_CHECK_SQL = "WITH " + processed.RESULTS_LAYERS_SQL + r""",
+timed AS (
+  SELECT race_id, driver_id, time, milliseconds, CASE WHEN regexp_full_match(time, '[0-9]+:[0-9]{2}:[0-9]{2}[.][0-9]{3}')
+    THEN epoch_ms(CAST(time AS INTERVAL)) END AS elapsed
+  FROM results_current WHERE time <> '\N'),
+winners AS (SELECT race_id, max(elapsed) AS base FROM timed GROUP BY race_id HAVING count(elapsed) = 1),
+texts AS (
+  SELECT race_id, driver_id, coalesce(elapsed, base + CASE WHEN regexp_full_match(time, '[+][0-9]+[.][0-9]{3}')
+    THEN CAST(replace(time[2:], '.', '') AS BIGINT) END) AS text_ms, milliseconds
+  FROM timed LEFT JOIN winners USING (race_id))
+SELECT *, text_ms = milliseconds AS agrees FROM texts
+"""
+
+ROWS_PER_RACE_AUDIT_SQL = ("WITH " + processed.RESULTS_LAYERS_SQL + """
+SELECT 'results' AS table_name, race_id, count(*) AS row_count FROM results_stored GROUP BY race_id
+UNION ALL SELECT 'lap_times', raceId, count(DISTINCT (driverId, lap)) FROM lap_times GROUP BY raceId
+UNION ALL SELECT 'pit_stops', raceId, count(DISTINCT (driverId, stop)) FROM pit_stops GROUP BY raceId
+""")
+
+QUARANTINE_BAD_RESULTS_SQL = r"""
+SELECT result_id, file_date, reason FROM (
+  SELECT DISTINCT r.*, r.resultId AS result_id, CASE
+    WHEN NOT EXISTS (FROM races p WHERE p.raceId = r.raceId) THEN 'unknown_race'
+    WHEN NOT EXISTS (FROM drivers p WHERE p.driverId = r.driverId) THEN 'unknown_driver'
+    WHEN NOT EXISTS (FROM constructors p WHERE p.constructorId = r.constructorId) THEN 'unknown_constructor'
+    WHEN points IS NULL THEN 'missing_points'
+    WHEN position IS NULL OR NOT (trim(position) = '\N' OR regexp_full_match(trim(position), '0*[1-9][0-9]*'))
+    THEN 'bad_position' END AS reason
+  FROM results r)
+WHERE reason IS NOT NULL
+"""

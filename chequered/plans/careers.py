@@ -201,12 +201,15 @@ def sampled_results_by_season(spark: SparkSession, landing_dir: str) -> DataFram
 
 
 def approx_distinct_drivers_per_season(spark: SparkSession, landing_dir: str) -> DataFrame:
-    """Estimated distinct drivers with a raw result in each season (HyperLogLog++, 1% error)."""
+    """Estimated distinct drivers with a raw result in each season.
+
+    The sketch keeps small sets as they are and errs by about 1 % on large ones.
+    """
     m = RacingData(spark, landing_dir)
     races = m.raw.races().select(F.col("raceId"), F.col("year").alias("race_year"))
     rows = m.raw.results().select("raceId", "driverId").join(races, "raceId")
     return rows.groupBy("race_year").agg(
-        F.approx_count_distinct("driverId", 0.01).cast("double").alias("drivers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("driverId", 14)).cast("double").alias("drivers_estimate"))
 
 
 # ---------------------------------------------------------------- DuckDB check SQL
@@ -263,3 +266,54 @@ SELECT race_year, driver_id, race_id, points,
     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cumulative_points
 FROM cur
 """)
+
+CONSTRUCTOR_CAREER_SUMMARY_SQL = _with_current("""
+SELECT constructor_id, t.name AS team, min(race_year) AS first_season, max(race_year) AS last_season,
+  count(DISTINCT race_year) AS seasons, count(*) AS entries, count(*) FILTER (WHERE position = 1) AS wins,
+  count(*) FILTER (WHERE position BETWEEN 1 AND 3) AS podiums, sum(points) AS points,
+  count(DISTINCT driver_id) AS drivers
+FROM cur JOIN constructors t ON t.constructorId = cur.constructor_id GROUP BY constructor_id, t.name
+""")
+
+SEASON_CHAMPIONS_SQL = _with_current("""
+SELECT race_year, driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+  coalesce(sum(points), 0) AS total_points, count(*) FILTER (WHERE position = 1) AS wins
+FROM cur JOIN drivers d ON d.driverId = cur.driver_id
+GROUP BY race_year, driver_id, d.name.forename, d.name.surname
+QUALIFY rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC) = 1
+""")
+
+TEAMMATE_HEAD_TO_HEAD_SQL = _with_current("""
+SELECT a.race_year, a.constructor_id, a.driver_id AS driver_a, b.driver_id AS driver_b, count(*) AS meetings,
+  count(*) FILTER (WHERE a.position_order < b.position_order) AS a_ahead,
+  count(*) FILTER (WHERE b.position_order < a.position_order) AS b_ahead
+FROM cur a JOIN cur b ON a.race_id = b.race_id AND a.constructor_id = b.constructor_id AND a.driver_id < b.driver_id
+WHERE a.position_order IS NOT NULL AND b.position_order IS NOT NULL GROUP BY ALL
+""")
+
+DRIVER_TEAM_HISTORY_SQL = _with_current(""",
+marked AS (
+  SELECT driver_id, constructor_id, race_id, race_date_text, CASE WHEN constructor_id = lag(constructor_id) OVER
+    (PARTITION BY driver_id ORDER BY race_date_text, race_id) THEN 0 ELSE 1 END AS begins FROM cur),
+spells AS (
+  SELECT *, sum(begins) OVER (PARTITION BY driver_id ORDER BY race_date_text, race_id) AS spell FROM marked)
+SELECT driver_id, any_value(constructor_id) AS constructor_id, first(race_id ORDER BY race_date_text, race_id)
+  AS first_race_id, last(race_id ORDER BY race_date_text, race_id) AS last_race_id, min(race_date_text) AS first_date,
+  max(race_date_text) AS last_date, count(*) AS races
+FROM spells GROUP BY driver_id, spell
+""")
+
+FINISH_POSITION_PIVOT_SQL = _with_current(f"""
+SELECT race_year, constructor_id,
+  {", ".join(f"count(*) FILTER (WHERE position = {p}) AS p{p}" for p in range(1, 11))},
+  count(*) FILTER (WHERE position > 10) AS beyond_10, count(*) FILTER (WHERE position IS NULL) AS unclassified
+FROM cur GROUP BY ALL
+""")
+
+RESCORED_STANDINGS_MODERN_SQL = _with_current(f"""
+SELECT *, rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins DESC) AS rank FROM (
+  SELECT race_year, driver_id, d.name.forename || ' ' || d.name.surname AS driver_name,
+    sum(CASE WHEN position BETWEEN 1 AND 10 THEN {MODERN_POINTS}[position] ELSE 0 END) AS total_points,
+    count(*) FILTER (WHERE position = 1) AS wins
+  FROM cur JOIN drivers d ON d.driverId = cur.driver_id GROUP BY ALL)
+""")

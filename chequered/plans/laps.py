@@ -167,3 +167,45 @@ LAPS_LED_SQL = _with_laps("""
 SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS laps_led FROM laps_stored WHERE position = 1
 GROUP BY race_id, driver_id
 """)
+
+CIRCUIT_LAP_RECORDS_SQL = _with_laps("""
+SELECT r.circuitId AS circuit_id, race_id, driver_id, lap, r.year AS race_year, milliseconds
+FROM laps_stored JOIN races r ON r.raceId = race_id WHERE milliseconds IS NOT NULL
+QUALIFY rank() OVER (PARTITION BY r.circuitId ORDER BY milliseconds) = 1
+""")
+
+POSITION_CHANGES_SQL = _with_laps("""
+SELECT a.race_id, a.driver_id, coalesce(sum(greatest(b.position - a.position, 0)), 0) AS gained,
+  coalesce(sum(greatest(a.position - b.position, 0)), 0) AS lost
+FROM laps_stored a LEFT JOIN laps_stored b ON b.race_id = a.race_id AND b.driver_id = a.driver_id
+  AND b.lap = a.lap - 1 AND b.position IS NOT NULL AND a.position IS NOT NULL
+GROUP BY ALL
+""")
+
+GAP_TO_LEADER_SQL = _with_laps(""",
+running AS (
+  SELECT a.race_id, a.driver_id, a.lap, CASE WHEN count(b.milliseconds) = a.lap THEN sum(b.milliseconds) END
+    AS cumulative_ms
+  FROM laps_stored a JOIN laps_stored b ON b.race_id = a.race_id AND b.driver_id = a.driver_id
+    AND b.lap BETWEEN 1 AND a.lap GROUP BY a.race_id, a.driver_id, a.lap)
+SELECT *, cumulative_ms - min(cumulative_ms) OVER (PARTITION BY race_id, lap) AS gap_ms FROM running
+""")
+
+LAP_TIME_OUTLIERS_SQL = _with_laps(""",
+medians AS (
+  SELECT race_id, driver_id, quantile_cont(milliseconds, 0.5) AS median_ms FROM laps_stored
+  GROUP BY ALL HAVING count(milliseconds) >= 5),
+spread AS (
+  SELECT race_id, driver_id, median_ms, quantile_cont(abs(milliseconds - median_ms), 0.5) AS mad_ms
+  FROM laps_stored JOIN medians USING (race_id, driver_id) GROUP BY ALL)
+SELECT race_id, driver_id, lap, milliseconds, median_ms, mad_ms FROM laps_stored JOIN spread USING (race_id, driver_id)
+WHERE mad_ms > 0 AND milliseconds > median_ms + 5 * mad_ms
+""")
+
+LAP_TIME_TEXT_CHECK_SQL = r"""
+SELECT DISTINCT raceId AS race_id, driverId AS driver_id, lap, file_date, time, milliseconds FROM lap_times
+WHERE CASE WHEN regexp_full_match(trim(time), '[0-9]+:[0-9]{2}[.][0-9]{3}') THEN
+  CAST(split_part(trim(time), ':', 1) AS BIGINT) * 60000
+  + CAST(replace(split_part(trim(time), ':', 2), '.', '') AS BIGINT) END IS DISTINCT FROM milliseconds
+  OR milliseconds IS NULL
+"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chequered.functions.columns import lap_time_ms
 from chequered.operators.dedupe import pick_one_per_key
 from chequered.operators.ranking import rank_within
+from chequered.plans import processed
 from chequered.plans.model import RacingData
 
 
@@ -84,7 +85,6 @@ def qualifying_vs_result(spark: SparkSession, landing_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- DuckDB check SQL
 def _with_pits(body: str) -> str:
-    from chequered.plans import processed
     return "WITH " + processed.PITS_STORED_SQL.strip() + "\n" + body
 
 
@@ -93,3 +93,42 @@ SELECT race_id, driver_id, CAST(count(*) AS BIGINT) AS stops, CAST(sum(milliseco
   min(milliseconds) AS fastest_ms, max(lap) AS last_lap
 FROM pits_stored GROUP BY race_id, driver_id
 """)
+
+PIT_STINTS_SQL = _with_pits(""",
+laps AS (SELECT raceId AS race_id, driverId AS driver_id, max(lap) AS last_lap FROM lap_times GROUP BY ALL),
+ends AS (
+  SELECT DISTINCT race_id, driver_id, lap AS end_lap, false AS after_stops FROM pits_stored WHERE lap IS NOT NULL
+  UNION ALL
+  SELECT race_id, driver_id, last_lap, true FROM laps FULL JOIN (SELECT DISTINCT race_id, driver_id FROM pits_stored)
+    USING (race_id, driver_id)),
+stints AS (
+  SELECT race_id, driver_id, row_number() OVER w AS stint, coalesce(lag(end_lap) OVER w + 1, 1) AS start_lap, end_lap
+  FROM ends WINDOW w AS (PARTITION BY race_id, driver_id ORDER BY after_stops, end_lap))
+SELECT *, end_lap - start_lap + 1 AS laps FROM stints WHERE end_lap IS NULL OR end_lap >= start_lap
+""")
+
+TEAM_PIT_STOP_RANKING_SQL = "WITH " + processed.PITS_STORED_SQL.strip() + ",\n" + processed.RESULTS_LAYERS_SQL + """
+SELECT *, rank() OVER (PARTITION BY race_year ORDER BY median_ms NULLS LAST) AS rank FROM (
+  SELECT r.year AS race_year, cur.constructor_id, count(*) AS stops, quantile_cont(p.milliseconds, 0.5) AS median_ms
+  FROM pits_stored p JOIN results_current cur USING (race_id, driver_id) JOIN races r ON r.raceId = p.race_id
+  GROUP BY ALL)
+"""
+
+_SESSION_MS = r"""CASE WHEN regexp_full_match(trim({0}), '[0-9]+:[0-9]{{2}}[.][0-9]{{3}}') THEN
+  CAST(split_part(trim({0}), ':', 1) AS INTEGER) * 60000
+  + CAST(replace(split_part(trim({0}), ':', 2), '.', '') AS INTEGER) END AS {0}_ms"""
+
+QUALIFYING_BEST_TIMES_SQL = "WITH " + processed.QUALIFYING_STORED_SQL.strip() + f"""
+SELECT *, least(q1_ms, q2_ms, q3_ms) AS best_ms, CASE least(q1_ms, q2_ms, q3_ms) WHEN q3_ms THEN 'q3'
+  WHEN q2_ms THEN 'q2' WHEN q1_ms THEN 'q1' END AS best_session
+FROM (SELECT qualify_id, race_id, driver_id, {", ".join(_SESSION_MS.format(q) for q in ("q1", "q2", "q3"))}
+      FROM qualifying_stored)
+"""
+
+QUALIFYING_VS_RESULT_SQL = "WITH " + processed.QUALIFYING_STORED_SQL.strip() + ",\n" + processed.RESULTS_LAYERS_SQL + """
+SELECT race_id, driver_id, q.position AS quali_position, cur.grid, cur.position AS finish_position,
+  CASE WHEN cur.grid <> 0 THEN cur.grid - cur.position END AS places_gained
+FROM results_current cur JOIN (
+  SELECT race_id, driver_id, position FROM qualifying_stored
+  QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY qualify_id) = 1) q USING (race_id, driver_id)
+"""

@@ -195,3 +195,15 @@ SELECT r.raceId AS race_id, r.year AS race_year, r.round, r.name AS race_name,
   c.name AS circuit_name, c.country AS circuit_location, c.lat AS latitude, c.lng AS longitude
 FROM races r JOIN circuits c ON c.circuitId = r.circuitId
 """
+
+NATIONALITY_POINTS_ROLLUP_SQL = _with(processed.RESULTS_LAYERS_SQL, RACE_RESULTS_SQL) + r"""
+SELECT 0 AS level, race_year, driver_nationality, count(*) AS entries, sum(points) AS total_points
+FROM race_results GROUP BY race_year, driver_nationality
+UNION ALL SELECT 1, race_year, NULL, count(*), sum(points) FROM race_results GROUP BY race_year
+UNION ALL SELECT 2, NULL, NULL, count(*), sum(points) FROM race_results
+"""
+
+RACE_CLASSIFICATION_SQL = _with(processed.RESULTS_LAYERS_SQL, RACE_RESULTS_SQL) + r"""
+SELECT * FROM race_results WHERE race_year = (SELECT max(year) FROM races) AND race_name = (
+  SELECT name FROM races WHERE year = (SELECT max(year) FROM races) ORDER BY raceId LIMIT 1)
+"""

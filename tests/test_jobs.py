@@ -12,7 +12,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from chequered.plans import dominance, ingest, presentation, processed, replay
+from chequered.plans import dominance, ingest, presentation, processed, refresh, replay
 from chequered.plans.model import RacingData
 from chequered.plans.warehouse import Warehouse
 from chequered.sources import raw_files as rf
@@ -200,3 +200,63 @@ def test_lap_stream_restarts_and_equals_batch_load(spark, landing, raw_root, scr
     board = {(r.race_id, r.driver_id): (r.last_lap, r.elapsed_ms)
              for r in feeds.stream_live_leaderboard(spark, raw_root, wh).collect()}
     assert board == {(10, 1): (2, 176000), (10, 2): (2, 175000), (11, 1): (1, 80000)}
+
+
+def test_batch_jobs_follow_the_result_that_counts(spark, landing, scratch_dir):
+    """A later drop brings driver 2's win again, as another place under a higher result id: the win stays."""
+    folder = f"{scratch_dir}/landing"
+    for feed in ("circuits", "constructors", "drivers", "races", "results"):
+        rows = spark.read.parquet(f"{landing}/{feed}.parquet")
+        if feed == "results":
+            again = {"resultId": F.lit(20).cast("long"), "position": F.lit("9"), "points": F.lit(2.0), "file_date": F.lit(C)}
+            rows = rows.unionByName(rows.where("resultId = 9").withColumns(again))
+        rows.write.parquet(f"{folder}/{feed}.parquet")
+    want = RacingData(spark, folder)
+    scores = refresh.calculated_race_results(spark, folder, f"{scratch_dir}/scores")
+    pairs = {(r.race_id, r.driver_id): (r.position, r.points, r.updated_date is not None) for r in scores.collect()}
+    assert pairs[12, 2] == (1, 25, False) and pairs[11, 3] == (9, 2, True) and (12, 3) not in pairs
+    assert pairs == {(r.race_id, r.driver_id): (r.position, r.points, r.updated_date is not None)
+                     for r in want.scored.collect()}
+    assert spark.table("f1_presentation.calculated_race_results").count() == len(pairs)
+    teams = refresh.refresh_touched_seasons(spark, folder, f"{scratch_dir}/seasons")
+    assert _standings(teams, "race_year", "team") == _standings(
+        presentation.constructor_standings_rows(want.race_results), "race_year", "team")
+    drivers = spark.read.parquet(f"{scratch_dir}/seasons/presentation/driver_standings")
+    assert _standings(drivers, "race_year", "driver_name", "team") == _standings(
+        presentation.driver_standings_rows(want.race_results), "race_year", "driver_name", "team")
+
+
+def test_result_whose_team_is_no_longer_known_leaves_the_wide_table(spark, landing, scratch_dir):
+    m, wh = RacingData(spark, landing), Warehouse(scratch_dir)
+    dims = refresh.Dimensions(m.races, m.circuits, m.drivers, m.constructors)
+    refresh.upsert_race_results(spark, m.current_results, dims, wh)
+    moved = m.current_results.where("race_id = 12 AND driver_id = 1").withColumn("constructor_id", F.lit(77).cast("long"))
+    refresh.upsert_race_results(spark, moved, dims, wh)
+    stored = {(r.race_id, r.driver_id) for r in spark.read.parquet(wh.presentation("race_results")).collect()}
+    assert stored == {(r.race_id, r.driver_id) for r in m.race_results.collect()} - {(12, 1)}
+
+
+def test_streamed_views_of_laps_results_and_stops(spark, landing, raw_root, scratch_dir):
+    wh = Warehouse(scratch_dir)
+    windows = {(r.race_id, r.driver_id, r.window_start): (r.laps, r.mean_ms)
+               for r in feeds.stream_lap_windows(spark, raw_root, wh).collect()}
+    assert windows == {(10, 1, 1): (2, 88000), (10, 2, 1): (2, 87500), (11, 1, 1): (1, 80000)}
+    races = spark.read.parquet(f"{landing}/races.parquet")
+    points = {(r.race_year, r.constructor_id): (r.points, r.results)
+              for r in feeds.stream_team_points(spark, raw_root, wh, races).collect()}
+    # Unlike the standings, these count the race at an unknown circuit and the unknown driver.
+    assert points == {(2020, 1): (25.0, 2), (2020, 2): (4.5, 2), (2021, 1): (80.0, 5), (2021, 2): (45.0, 3)}
+    for day, stops in ((A, [(1, 59999), (2, 60000)]), (B, [(2, 90000), (3, 75000)])):
+        os.makedirs(rf.drop_path(f"{scratch_dir}/slow", "pit_stops", day))
+        with open(f"{rf.drop_path(f'{scratch_dir}/slow', 'pit_stops', day)}/doc.json", "w") as fh:
+            json.dump([{"raceId": 10, "driverId": 1, "stop": s, "lap": s, "duration": "x", "milliseconds": ms}
+                       for s, ms in stops * 2], fh)
+    for _ in range(2):  # the second run finds nothing new
+        alerts = feeds.stream_slow_stop_alerts(spark, f"{scratch_dir}/slow", wh).collect()
+        assert {(r.stop, r.milliseconds, r.file_date) for r in alerts} == {(2, 60000, A), (3, 75000, B)} and len(alerts) == 2
+
+
+def test_inferred_types_of_results_drops(spark, raw_root):
+    types = {(r.file_date, r.column_name): r.inferred_type for r in ingest.infer_results_types(spark, raw_root).collect()}
+    assert types[A, "position"] == "string" and types[A, "points"] == "double" and types[C, "resultId"] == "bigint"
+    assert {day for day, _ in types} == {A, B, C}

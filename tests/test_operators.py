@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from chequered.functions import columns as C
 from chequered.operators.dedupe import check_merge_keys, pick_one_per_key
-from chequered.operators.ranking import rank_globally, rank_within, top_k_with_ties
+from chequered.operators.ranking import number_runs, rank_globally, rank_scores_within, rank_within, top_k_with_ties
 from chequered.operators.tables import read_table, upsert_columns, upsert_rows
 
 
@@ -159,3 +159,25 @@ def test_running_total_matches_window_with_a_hot_group(spark):
     w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, 0)
     want = {(r.g, r.o): r.c for r in df.select("g", "o", F.sum("v").over(w).alias("c")).collect()}
     assert got == want
+
+
+def test_rank_scores_within_equals_window_rank(spark):
+    rows = [(g, i % 5 if i % 7 else None, i % 2) for g in (1, 1, None) for i in range(40)]
+    df = spark.createDataFrame(rows, "g INT, a INT, b INT")
+    order = [("a", True), ("b", False)]
+    assert sorted(map(str, rank_scores_within(df, ["g"], order).collect())) == sorted(
+        map(str, rank_within(df, ["g"], order).collect()))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 16])
+def test_runs_are_numbered_across_partitions(spark, partitions):
+    teams = [1] * 9 + [None, None, 2] + [1] * 30 + [3, 1, 3] + [None] + [4] * 20
+    df = spark.createDataFrame([(d, i, t) for d in (1, 2) for i, t in enumerate(teams[::d])], "d INT, at INT, team INT")
+    got = number_runs(df, ["d"], [("at", False)], "team", "run", partitions).orderBy("d", "at").collect()
+    for d in (1, 2):
+        run, before, want = 0, None, []
+        for team in teams[::d]:
+            run += team is None or team != before
+            before = team
+            want.append(run)
+        assert [r.run for r in got if r.d == d] == want

@@ -40,3 +40,10 @@ def test_season_filter_reaches_the_scan(spark, feeds):
     m = RacingData(spark, feeds)
     plan = _plan(m.raw.races().where(F.col("year") == 2020).select("raceId"))
     assert "PushedFilters: [IsNotNull(year), EqualTo(year,2020)]" in plan
+
+
+def test_laps_are_clustered_by_race_once(spark, feeds):
+    for report in (laps.lap_time_summary, laps.gap_to_leader, laps.position_changes):
+        plan = _plan(report(spark, feeds))
+        assert plan.count("Exchange hashpartitioning(race_id") == plan.count("Exchange ") == 1
+    assert "SortAggregate" not in _plan(laps.lap_time_summary(spark, feeds))

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from chequered.plans import audits, careers, dominance, laps, pits, presentation, refresh
+from chequered.plans import audits, careers, dominance, ingest, laps, pits, presentation, refresh
 from chequered.plans.model import RacingData
 from compare import assert_same_rows
 
@@ -32,6 +32,29 @@ CASES = [
     ("pit_stop_summary", pits.pit_stop_summary, pits.PIT_STOP_SUMMARY_SQL),
     ("touched_seasons", audits.touched_seasons, audits.TOUCHED_SEASONS_SQL),
     ("duplicate_result_keys", audits.duplicate_result_keys, audits.DUPLICATE_RESULT_KEYS_SQL),
+    ("constructor_career_summary", careers.constructor_career_summary, careers.CONSTRUCTOR_CAREER_SUMMARY_SQL),
+    ("season_champions", careers.season_champions, careers.SEASON_CHAMPIONS_SQL),
+    ("teammate_head_to_head", careers.teammate_head_to_head, careers.TEAMMATE_HEAD_TO_HEAD_SQL),
+    ("driver_team_history", careers.driver_team_history, careers.DRIVER_TEAM_HISTORY_SQL),
+    ("finish_position_pivot", careers.finish_position_pivot, careers.FINISH_POSITION_PIVOT_SQL),
+    ("rescored_standings_modern", careers.rescored_standings_modern, careers.RESCORED_STANDINGS_MODERN_SQL),
+    ("nationality_points_rollup", careers.nationality_points_rollup, presentation.NATIONALITY_POINTS_ROLLUP_SQL),
+    ("race_classification", refresh.race_classification, presentation.RACE_CLASSIFICATION_SQL),
+    ("circuit_lap_records", laps.circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL),
+    ("position_changes", laps.position_changes, laps.POSITION_CHANGES_SQL),
+    ("gap_to_leader", laps.gap_to_leader, laps.GAP_TO_LEADER_SQL),
+    ("lap_time_outliers", laps.lap_time_outliers, laps.LAP_TIME_OUTLIERS_SQL),
+    ("lap_time_text_check", laps.lap_time_text_check, laps.LAP_TIME_TEXT_CHECK_SQL),
+    ("pit_stints", pits.pit_stints, pits.PIT_STINTS_SQL),
+    ("team_pit_stop_ranking", pits.team_pit_stop_ranking, pits.TEAM_PIT_STOP_RANKING_SQL),
+    ("qualifying_best_times", pits.qualifying_best_times, pits.QUALIFYING_BEST_TIMES_SQL),
+    ("qualifying_vs_result", pits.qualifying_vs_result, pits.QUALIFYING_VS_RESULT_SQL),
+    ("late_results_report", audits.late_results_report, audits.LATE_RESULTS_REPORT_SQL),
+    ("orphan_references", audits.orphan_references, audits.ORPHAN_REFERENCES_SQL),
+    ("batch_merge_summary", audits.batch_merge_summary, audits.BATCH_MERGE_SUMMARY_SQL),
+    ("result_time_check", audits.result_time_check, audits.RESULT_TIME_CHECK_SQL),
+    ("rows_per_race_audit", audits.rows_per_race_audit, audits.ROWS_PER_RACE_AUDIT_SQL),
+    ("quarantine_bad_results", ingest.quarantine_bad_results, audits.QUARANTINE_BAD_RESULTS_SQL),
 ]
 
 
