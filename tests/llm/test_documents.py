@@ -2,13 +2,14 @@ import random
 import re
 import zlib
 from collections import Counter
+from textwrap import fill
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chequered.llm.language import UNKNOWN, detect_languages, learn_languages
-from chequered.llm.licenses import scan_licenses
+from chequered.llm.licenses import NOTICES, scan_licenses
 from chequered.llm.line_rules import judge_documents
 from chequered.llm.main_text import extract_pages, main_text_of
 from chequered.llm.quality_votes import learn_quality, score_documents
@@ -63,6 +64,20 @@ def test_licences(documents, odd_rows):
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(docs.where("false")).count() == 0
 
 
+def test_wrapped_licence_notices(documents):
+    draw = random.Random(3)
+    other = "\n".join(" ".join(draw.choice(["river", "stone", "walk", "green", "paper", "under", "the"]) for _ in range(12))
+                      for _ in range(30))
+    texts = {i: (label, notice) for i, (label, notice) in enumerate(NOTICES)}
+    wrapped = [(100 * width + i, f"{other}\nCopyright the authors. " + fill(notice, width).replace("\n", end) + f"\n{other}")
+               for i, (_, notice) in texts.items() for width, end in ((40, "\n"), (72, "\n * "), (78, "\r\n\r\n"))]
+    words = NOTICES[0][1].split()
+    scattered = "\n".join(f"{word} {other}" for word in words)  # all words of a notice, but far apart
+    rows = {r.doc_id: r for r in scan_licenses(documents([*wrapped, (1, scattered)])).collect()}
+    assert all(texts[i % 100][0] in r.labels.split(",") for i, r in rows.items() if i != 1)
+    assert all(r.score == 1 for i, r in rows.items() if i != 1) and rows[1].labels == ""
+
+
 def test_shards(spark, documents, odd_rows):
     docs = documents([*odd_rows, *((i, f"text {i}") for i in range(100, 1100))])
     rows = assign_shards(docs, [1.0] * 5).collect()
