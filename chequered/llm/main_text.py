@@ -3,7 +3,7 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the further out they are, and a container loses the share of its
 text that is links. The best container is the article. Siblings with enough
-points of their own belong to it, and headings beside it too. Menus, forms,
+points of their own belong to it, and prose and headings beside it too. Menus, forms,
 adverts, reader comments and other furniture are left out before, by their tags
 and by the names that pages commonly give them.
 """
@@ -49,6 +49,16 @@ NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 SHARES = (1.0, 0.5, 0.25, 0.125)
 # A sibling belongs to the article from this part of its score.
 SIBLING_SHARE = 0.2
+# A block is prose if it has so many characters and less than this share of them in links, or is a sentence without links.
+PROSE_CHARS = 80
+PROSE_LINKS = 0.25
+SENTENCE_END = re.compile(r"[.!?…。！？][\"'”’»)\]]*$")
+
+
+def is_prose(text: str, linked: int) -> bool:
+    if len(text) >= PROSE_CHARS:
+        return linked < PROSE_LINKS * len(text)
+    return not linked and bool(SENTENCE_END.search(text))
 
 
 class PageTree(HTMLParser):
@@ -139,10 +149,11 @@ def main_text_of(html: str) -> str:
     if not page.blocks:
         return ""
     n = len(page.tags)
-    points, chars, link_chars = [0.0] * n, [0] * n, [0] * n
+    points, chars, link_chars, prose = [0.0] * n, [0] * n, [0] * n, [0] * n
     for at, text, linked in page.blocks:
         chars[at] += len(text)
         link_chars[at] += linked
+        prose[at] += len(text) * is_prose(text, linked)
         worth = 1 + text.count(",") + min(len(text) / 100, 3)
         to = page.parents[at] if page.tags[at] in PARAGRAPHS else at
         for share in SHARES:
@@ -153,17 +164,21 @@ def main_text_of(html: str) -> str:
     for node in range(n - 1, 0, -1):  # an element comes after the one around it
         chars[page.parents[node]] += chars[node]
         link_chars[page.parents[node]] += link_chars[node]
+        prose[page.parents[node]] += prose[node]
     scores = [p * (1 - linked / size) if size else 0.0 for p, linked, size in zip(points, link_chars, chars)]
     best = max(range(n), key=scores.__getitem__)
     around = best
     while around and page.tags[around] != "article":
         around = page.parents[around]
     best = around or best  # a page that marks its article means all of it
+    while page.tags[best] != "article" and page.parents[best] and chars[page.parents[best]] == chars[best]:
+        best = page.parents[best]  # an element around it without other text: what belongs to it lies beside that one
     inside = [False] * n
     inside[best] = True
     for node in range(1, n):
         beside = page.parents[node] == page.parents[best] and best and page.tags[best] != "article" and (
-            page.tags[node] in HEADINGS or scores[node] >= SIBLING_SHARE * scores[best] > 0)
+            page.tags[node] in HEADINGS or scores[node] >= SIBLING_SHARE * scores[best] > 0
+            or 2 * prose[node] > chars[node])
         inside[node] = inside[node] or inside[page.parents[node]] or beside
     return "\n".join(text for at, text, _ in page.blocks if inside[at])
 

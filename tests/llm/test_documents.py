@@ -105,6 +105,16 @@ def test_main_text(spark):
     assert [main_text_of(t) for t in ("just text", "<div>" * 3000 + "deep", "<p>a<p>b")] == ["just text", "deep", "a\nb"]
 
 
+def test_text_beside_the_best_container_is_kept():
+    lead, end = ("This %s stands beside the other paragraphs, and it tells a part of the story as well." % w for w in ("lead", "end"))
+    story = [f"Paragraph {i}, which is long enough, has commas, and tells more of the story than others." for i in range(8)]
+    inner = "".join(f"<p>{p}</p>" for p in story)
+    links = "<p><a href=x>More news, from here, and from there</a> <a href=y>and from everywhere else in the world</a></p>"
+    for before, after in ((f"<p>{lead}</p>", f"<pre>{end}</pre>"), (f"<section><p>{lead}</p></section>", f"<blockquote>{end}</blockquote>")):
+        for page in (f"<div>{before}<div>{inner}</div>{links}{after}</div>", f"<div>{before}<div><div>{inner}</div></div>{after}</div>"):
+            assert main_text_of(f"<body>{page}<ul><li><a href=z>Home</a></ul></body>").split("\n") == [lead, *story, end]
+
+
 @pytest.fixture(scope="module")
 def small_tables(spark, data_root):
     return {name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels")}
