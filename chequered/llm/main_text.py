@@ -3,9 +3,10 @@
 Every paragraph gives points for its length and its commas to the elements
 around it, fewer the further out they are, and a container loses the share of its
 text that is links. The best container is the article. Siblings with enough
-points of their own belong to it, and prose and headings beside it too. Menus, forms,
-adverts, reader comments and other furniture are left out before, by their tags
-and by the names that pages commonly give them.
+points of their own belong to it, and prose and headings beside it too. Menus,
+forms, adverts, reader comments and other furniture are left out before, by their
+tags and by the names that pages commonly give them. Names can mislead, and some
+pages are one large form, so neither takes out what holds the article.
 """
 
 from __future__ import annotations
@@ -29,7 +30,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that hold text for the element around them; other blocks keep their text's points.
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dd dt figcaption address td th".split())
 # Elements that are never part of an article.
-LEFT_OUT = frozenset("aside button canvas dialog embed footer form head iframe input math menu nav noscript object script "
+LEFT_OUT = frozenset("aside button canvas dialog embed footer head iframe input math menu nav noscript object script "
                      "select style svg template textarea title".split())
 # A start tag of the first kind ends an open element of the second, looked for up to one of the third.
 ENDED_BY_START = {
@@ -43,6 +44,10 @@ FURNITURE = frozenset(
     "complementary consent contentinfo cookie cookies disclaimer disqus footer gdpr login menu modal nav navbar navigation "
     "newsletter notice notification notifications pager pagination popup promo promotion recommended related replies reply "
     "respond search share sharing sidebar signup skip social sponsor sponsored subscribe subscription toolbar widget".split())
+# Furniture that can hold more prose than a short article.
+LONG_FURNITURE = frozenset("comment comments consent cookie cookies disclaimer disqus gdpr replies reply respond".split())
+# Names such as no-sidebar tell of furniture elsewhere.
+ABOUT_OTHERS = re.compile(r"(?i)\b(?:has|hide|no|with|without)[-_]\w+")
 PAGE_HEADER = frozenset("header masthead topbar".split())
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 # Part of a paragraph's points that its container, the next element out and so on get.
@@ -62,11 +67,15 @@ def is_prose(text: str, linked: int) -> bool:
 
 
 class PageTree(HTMLParser):
-    """Elements of a page (parent, tag, whether left out) and its blocks of text in order."""
+    """Elements of a page (parent, tag, whether left out) and its blocks of text in order.
+
+    ``doubtful`` has the blocks that look like furniture by name or are forms, and whether they may hold much prose.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.out = [0], ["#page"], [False]
+        self.doubtful: dict[int, bool] = {}
         self.open = [0]
         self.open_tags: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
@@ -110,25 +119,67 @@ class PageTree(HTMLParser):
         parent = self.open[-1]
         self.parents.append(parent)
         self.tags.append(tag)
-        self.out.append(self.out[parent] or tag in LEFT_OUT or self.is_furniture(tag, attrs))
+        names = self.furniture_names(tag, attrs)
+        self.out.append(self.out[parent] or tag in LEFT_OUT or self.is_hidden(tag, attrs) or (
+            bool(names) and tag not in BLOCK))
+        if names:
+            self.doubtful[len(self.tags) - 1] = bool(names & LONG_FURNITURE)
         self.open.append(len(self.tags) - 1)
         self.open_tags[tag] += 1
 
-    def is_furniture(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+    def furniture_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
+        """Words in the element's tag and names that mark furniture."""
         if tag in ("html", "body", "main"):
-            return False
+            return set()
         in_article = self.open_tags["article"] or self.open_tags["main"]
-        if tag == "header" and not in_article:
-            return True
+        found = {tag} if tag == "form" or (tag == "header" and not in_article) else set()
         for name, value in attrs:
             if name in ("class", "id", "role") and value:
-                parts = {part.lower() for part in NAME_PARTS.findall(value)}
-                if parts & FURNITURE or (parts & PAGE_HEADER and not in_article and tag not in HEADINGS):
-                    return True
-            elif name == "hidden" or (name == "aria-hidden" and value == "true") or (
-                    name == "style" and value and "display:none" in value.replace(" ", "").lower()):
+                parts = {part.lower() for part in NAME_PARTS.findall(ABOUT_OTHERS.sub(" ", value))}
+                found |= parts & FURNITURE
+                if not in_article and tag not in HEADINGS:
+                    found |= parts & PAGE_HEADER
+        return found
+
+    def is_hidden(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        return tag not in ("html", "body", "main") and any(
+            name == "hidden" or (name == "aria-hidden" and value == "true") or (
+                name == "style" and value and "display:none" in value.replace(" ", "").lower()) for name, value in attrs)
+
+    def leave_out_furniture(self) -> None:
+        """Decide on the doubtful elements, now that all text is known, and drop the text of those left out."""
+        if not self.doubtful:
+            return
+        n = len(self.tags)
+        prose, articles, titles = [0] * n, [0] * n, [0] * n
+        for at, text, linked in self.blocks:
+            if is_prose(text, linked):
+                prose[at] += len(text)
+            titles[at] += self.tags[at] == "h1"
+        in_article = [False] * n
+        for node in range(1, n):
+            parent = self.parents[node]
+            in_article[node] = in_article[parent] or self.tags[parent] == "article"
+            articles[node] = int(self.tags[node] == "article" and not (  # others are mostly comments
+                in_article[node] or self.out[node] or self.doubtful.get(node)))
+        for node in range(n - 1, 0, -1):
+            for sums in (prose, articles, titles):
+                sums[self.parents[node]] += sums[node]
+
+        def holds_article(node: int, long: bool) -> bool:
+            is_article = self.tags[node] == "article"
+            if is_article and articles[node]:
                 return True
-        return False
+            if articles[0]:
+                found = articles[node] == articles[0] if long else articles[node] > 0
+            else:
+                found = is_article or titles[node] > 0 or not long
+            return found and 2 * prose[node] > prose[0]
+
+        for node in range(1, n):
+            self.out[node] = self.out[node] or self.out[self.parents[node]] or (
+                node in self.doubtful and not holds_article(node, self.doubtful[node]))
+        self.blocks = [block for block in self.blocks if not self.out[block[0]]]
 
     def handle_endtag(self, tag: str) -> None:
         self.close_to({tag}, frozenset())
@@ -146,6 +197,7 @@ def main_text_of(html: str) -> str:
     page.feed(html)
     page.close()
     page.end_block()
+    page.leave_out_furniture()
     if not page.blocks:
         return ""
     n = len(page.tags)

@@ -115,6 +115,18 @@ def test_text_beside_the_best_container_is_kept():
             assert main_text_of(f"<body>{page}<ul><li><a href=z>Home</a></ul></body>").split("\n") == [lead, *story, end]
 
 
+def test_names_and_forms_do_not_remove_the_article():
+    story = [f"Paragraph {i}, which is long enough, has commas, and tells more of the story than others." for i in range(4)]
+    inner = "".join(f"<p>{p}</p>" for p in story) + "<div class=share><p>Share this with all of your friends.</p></div>"
+    talk = "<div class=comments>" + "<article class=comment><p>I have read this, and I do not agree at all.</p></article>" * 40 + "</div>"
+    for start, stop in (('<article class="post category-social">', "</article>"), ('<div class="content no-sidebar">', "</div>"),
+                        ('<div id="search-history">', "</div>"), ("<form action=x>", "</form>"),
+                        ('<div class="post no-comments">', "</div>")):
+        assert main_text_of(f"<body>{start}{inner}{stop}<div class=sidebar><p>Some other text.</p></div>").split("\n") == story
+    assert main_text_of(f"<body><article>{inner}</article>{talk}").split("\n") == story
+    assert main_text_of(f"<body><div>{inner}</div>{talk.replace('article', 'div')}").split("\n") == story
+
+
 @pytest.fixture(scope="module")
 def small_tables(spark, data_root):
     return {name: spark.read.parquet(f"{data_root}/sf0.01/{name}.parquet") for name in ("documents", "labels")}
