@@ -90,7 +90,9 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Langu
         centroids.append(own)
     centroids = np.vstack(centroids)
     best, band = (vectors @ centroids.T).max(1), _band(counts)
-    least = np.array([best[band >= b].min() if (band == b).any() else 0.0 for b in range(16)])
+    filled = np.unique(band)
+    # A band without a text learned from takes the nearest other one's lowest cosine.
+    least = np.array([best[band == filled[np.abs(filled - b).argmin()]].min() for b in range(16)])
     return LanguageModel(names, idf, centroids, np.minimum.accumulate(least[::-1])[::-1] - MARGIN)
 
 

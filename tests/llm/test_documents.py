@@ -143,6 +143,15 @@ def test_language_of_held_out_documents(documents, odd_rows, small_tables):
     assert all(r.rejected for r in odd if r.doc_id in (1, 2, 4, 30, 7))
 
 
+def test_foreign_texts_are_rejected_by_a_model_of_short_texts(documents, small_tables):
+    short = small_tables["documents"].where("lang = 'en'").withColumn("text", F.substring("text", 1, 400))
+    model = learn_languages(short)
+    foreign = "Съешь же ещё этих мягких французских булок, да выпей чаю. "
+    rows = detect_languages(documents([(1, foreign * 3), (2, foreign * 40), (3, foreign * 800)]), model).collect()
+    assert all(r.rejected for r in rows)
+    assert detect_languages(short, model).where("rejected").count() < 0.02 * short.count()
+
+
 def test_quality_of_held_out_documents(documents, odd_rows, small_tables):
     docs, labels = small_tables["documents"], small_tables["labels"]
     model = learn_quality(docs, labels.where("doc_id % 4 != 0"))
