@@ -3,16 +3,18 @@
 A seed is the hash of a window's words without those at a mask's ignored
 positions, so a changed word there does not hide the passage. The two masks are
 chosen so that any 13 words with up to 2 of them changed hold a seed of unchanged
-words. Seeds of documents and benchmark are joined, and around each hit the words
-of both sides are compared place by place.
+words. A text shorter than a mask has one seed, all its words. Seeds of documents
+and benchmark are joined, and around each hit the words of both sides are compared
+place by place. In scripts written without spaces every character is a word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +26,15 @@ MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 2, 5, 7, 8))
 # A passage is shared if so many words in a row agree in at least this share of places.
 OVERLAP_WORDS = 13
 SIMILARITY = 0.8
+# Items of fewer words than any mask spans are looked for as a whole.
+SHORT_ITEM_WORDS = min(mask[-1] for mask in MASKS)
 # Words around the start of a seed that a shared passage may reach.
 WORDS_BEFORE = OVERLAP_WORDS - 1 - min(mask[-1] for mask in MASKS)
 # The filter that most seeds of documents fail has two bits of 2**24 for each benchmark seed.
 FILTER_BITS = 24
+# Characters of scripts without spaces between words, each with its marks; and what separates words besides ASCII.
+UNSPACED = regex.compile(r"([\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]\p{M}*)")
+SEPARATORS = regex.compile(r"(?V1)[[\p{P}\p{S}\p{Z}]--[\x00-\x7F]]+")
 SEED_SCHEMA = "id long, seed long, first_word int, n_words int, around array<long>"
 
 
@@ -36,12 +43,23 @@ def _slots(seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return seeds & mask, seeds >> np.uint64(64 - FILTER_BITS)
 
 
-def _seeds(ids: list, texts: list[bytes], bits: np.ndarray | None, padding: int) -> pa.RecordBatch:
-    """Seeds of the texts (only those in the filter, if there is one) with the words around them."""
+def _spaced(text: str | None) -> bytes:
+    """The text with ASCII separators between all words."""
+    if text and not text.isascii():
+        text = UNSPACED.sub(r" \1 ", SEPARATORS.sub(" ", text))
+    return (text or "").encode("utf-8", "surrogatepass")
+
+
+def _seeds(ids: list, texts: list[bytes], bits: np.ndarray | None, padding: int, short: list[int]) -> pa.RecordBatch:
+    """Seeds of the texts (only those in the filter, if there is one) with the words around them.
+
+    Of ``short`` many words in a row there is a seed too: without a filter only if they are the whole text, with
+    one only at the first place in each text.
+    """
     words, bounds = word_hashes(texts)
     text_of = np.repeat(np.arange(len(texts)), np.diff(bounds))
     found = []
-    for number, mask in enumerate(MASKS):
+    for number, mask in [*enumerate(MASKS), *((len(MASKS) + n, tuple(range(n))) for n in short)]:
         n = len(words) - mask[-1]
         if n <= 0:
             continue
@@ -54,7 +72,11 @@ def _seeds(ids: list, texts: list[bytes], bits: np.ndarray | None, padding: int)
             low, high = _slots(seeds)
             keep &= (bits[low >> np.uint64(3)] >> (low & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             keep[keep] = bits[high[keep] >> np.uint64(3)] >> (high[keep] & np.uint64(7)).astype(np.uint8) & 1
+        if number >= len(MASKS) and bits is None:
+            keep &= np.diff(bounds)[text_of[:n]] == len(mask)
         at = np.flatnonzero(keep)
+        if number >= len(MASKS) and len(at):
+            at = at[np.sort(np.unique(np.stack([text_of[at].astype(np.uint64), seeds[at]]), axis=1, return_index=True)[1])]
         found.append((seeds[at], at))
     seeds = np.concatenate([s for s, _ in found] or [np.zeros(0, np.uint64)])
     at = np.concatenate([a for _, a in found] or [np.zeros(0, np.int64)])
@@ -70,16 +92,20 @@ def _seeds(ids: list, texts: list[bytes], bits: np.ndarray | None, padding: int)
                                  pa.array(around.ravel()))], names=["id", "seed", "first_word", "n_words", "around"])
 
 
-def seeds_of(texts: DataFrame, filter_bits: np.ndarray | None = None, padding: int = 0) -> DataFrame:
-    """Seeds of all texts (columns id, text), or those that pass a filter made by ``seed_filter``."""
+def seeds_of(texts: DataFrame, filter_bits: np.ndarray | None = None, padding: int = 0,
+             short: Sequence[int] = range(1, SHORT_ITEM_WORDS + 1)) -> DataFrame:
+    """Seeds of all texts (columns id, text), or those that pass a filter made by ``seed_filter``.
+
+    ``short``: numbers of words of the items to look for as a whole.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(filter_bits)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column(0).to_pylist()
             done = 0
-            for part in by_bytes([(t or "").encode("utf-8", "surrogatepass") for t in batch.column(1).to_pylist()]):
-                yield _seeds(ids[done:done + len(part)], part, shared.value, padding)
+            for part in by_bytes([_spaced(t) for t in batch.column(1).to_pylist()]):
+                yield _seeds(ids[done:done + len(part)], part, shared.value, padding, list(short))
                 done += len(part)
 
     return texts.select(F.col("id").cast("long"), "text").mapInArrow(run, SEED_SCHEMA)
@@ -110,15 +136,17 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, item_id, first_word, similarity): the benchmark items that each document holds a passage of.
 
     A passage is shared if 13 words in a row agree in at least 80 % of their
-    places. An item of 7 to 12 words has to stand in the document unchanged; a
-    shorter one is no passage. Case, punctuation and line breaks do not count.
+    places. An item of fewer words has to stand in the document unchanged. Case,
+    punctuation and line breaks do not count; a character of Chinese, Japanese,
+    Thai and other scripts without spaces is a word.
     first_word is the place in the document (from 0) where the first hit lies,
     similarity the best one. Null texts hold nothing. Rows with the same id count
     as one document, those without an id as another.
     """
     items = seeds_of(benchmark.select(F.col("item_id").alias("id"), "text"), padding=-1)
     bits = seed_filter(items)
-    found = seeds_of(docs.select(F.col("doc_id").alias("id"), "text"), bits, padding=-2)
+    short = [row[0] for row in items.where(F.col("n_words") <= SHORT_ITEM_WORDS).select("n_words").distinct().collect()]
+    found = seeds_of(docs.select(F.col("doc_id").alias("id"), "text"), bits, padding=-2, short=short)
     d, b = found.alias("d"), items.alias("b")
     hits = d.join(b, "seed").select(
         F.col("d.id").alias("doc_id"), F.col("b.id").alias("item_id"), F.col("d.first_word").alias("first_word"),

@@ -75,3 +75,16 @@ def test_benchmark_passages(spark, documents, odd_rows):
     assert set(found) == {(10, 1), (11, 1), (14, 1), (15, 5)}
     assert found[10, 1].first_word == 2 and found[10, 1].similarity == 1.0 > found[11, 1].similarity >= 0.8
     assert find_overlaps(docs, benchmark.where("false")).count() == 0
+
+
+def test_short_items_and_scripts_without_spaces(spark, documents):
+    chinese, thai = "水在标准大气压下的沸点是一百摄氏度,这是常识。", "น้ำเดือดที่อุณหภูมิหนึ่งร้อยองศา"
+    benchmark = spark.createDataFrame([(1, chinese), (2, thai), (3, "Name the largest planet."), (4, "東京"),
+                                       (5, "“Quoted” words—joined by dashes…and more of the same kind")],
+                                      "item_id long, text string")
+    docs = documents([(1, f"我们知道{chinese}对吗"), (2, f"ก่อน{thai}หลัง"), (3, "Now name the largest planet, twice: name the "
+                      "largest planet"), (4, "昔の東京では"), (5, "京東"), (6, "Name the largest of planets"),
+                      (7, 'So "quoted" words - joined by dashes... and more of the same kind')])
+    found = {(r.doc_id, r.item_id): (r.first_word, r.similarity) for r in find_overlaps(docs, benchmark).collect()}
+    assert set(found) == {(1, 1), (2, 2), (3, 3), (4, 4), (7, 5)}
+    assert found[3, 3] == (1, 1.0) and found[1, 1] == (4, 1.0)
