@@ -78,7 +78,8 @@ def scored_finishes_rebuilt(raw_results: DataFrame, current: DataFrame, races: D
     """
     now = load_time(at)
     final = scored_finishes(current, races, drivers, constructors).drop("file_date")
-    versions = _qualifying_versions(processed.result_changes(raw_results), races, drivers, constructors)
+    changes = processed.result_changes(raw_results).withColumn("file_date", F.col("changed_on"))
+    versions = _qualifying_versions(changes, races, drivers, constructors)
     by_key = Window.partitionBy("driver_id", "race_id").orderBy("file_date")
     history = (versions.withColumn("_prev", F.lag("qualified").over(by_key))
                        .withColumn("_last", F.lead("file_date").over(by_key).isNull())

@@ -102,15 +102,31 @@ def _results_by_race(raw: DataFrame, at=None) -> DataFrame:
 
 
 def result_changes(raw: DataFrame, at=None) -> DataFrame:
-    """What each batch changes in the current results: at most one row per race, driver and batch.
+    """What each batch changes in the current results: at most one row per race, driver and batch (``changed_on``).
 
-    A batch's row counts unless an earlier batch brought a lower result id for the
-    same race and driver.
+    The row is the result that counts from that batch on, which is the batch's own
+    unless a lower result id counts already. When a batch gives a result id to
+    another driver, the driver who held it gets a row too: the result that now
+    counts for them, or one with only race, driver and batch if none is left.
     """
-    so_far = (Window.partitionBy("race_id", "driver_id").orderBy("file_date")
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    lowest = _results_by_race(raw, at).withColumn("_lowest", F.min("result_id").over(so_far))
-    return lowest.where(F.col("result_id") == F.col("_lowest")).drop("_lowest")
+    pair = ["race_id", "driver_id"]
+    versions = Window.partitionBy("race_id", "result_id").orderBy("file_date")
+    rows = _results_by_race(raw, at).withColumns({
+        "_until": F.lead("file_date").over(versions), "_next_driver": F.lead("driver_id").over(versions)})
+    moved = F.col("_until").isNotNull() & ~F.col("driver_id").eqNullSafe(F.col("_next_driver"))
+    came = F.struct(F.col("file_date").alias("changed_on"), F.lit(False).alias("lost"))
+    went = F.struct(F.col("_until").alias("changed_on"), F.lit(True).alias("lost"))
+    events = (rows.select(*pair, F.explode(F.when(moved, F.array(came, went)).otherwise(F.array(came))).alias("e"))
+              .groupBy(*pair, F.col("e.changed_on").alias("changed_on")).agg(F.max("e.lost").alias("_lost")))
+    e, r = events.alias("e"), rows.drop("_next_driver").alias("r")
+    stored = (F.col("r.file_date") <= F.col("e.changed_on")) & (
+        F.col("r._until").isNull() | (F.col("e.changed_on") < F.col("r._until")))
+    same = F.col("e.race_id").eqNullSafe(F.col("r.race_id")) & F.col("e.driver_id").eqNullSafe(F.col("r.driver_id"))
+    columns = [c for c in rows.columns if not c.startswith("_")]
+    held = e.join(r, same & stored, "left").select(
+        *[F.col(f"{'e' if c in pair else 'r'}.{c}").alias(c) for c in columns], "e.changed_on", "e._lost")
+    counts = pick_one_per_key(held, [*pair, "changed_on", "_lost"], by="result_id")
+    return counts.where(F.col("_lost") | (F.col("file_date") == F.col("changed_on"))).select(*columns, "changed_on")
 
 
 def stored_results(raw: DataFrame, at=None) -> DataFrame:

@@ -8,6 +8,7 @@ switch, an unknown circuit, an unknown driver, a correction and a demotion.
 import csv
 import json
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -226,6 +227,37 @@ def test_batch_jobs_follow_the_result_that_counts(spark, landing, scratch_dir):
         presentation.driver_standings_rows(want.race_results), "race_year", "driver_name", "team")
 
 
+def test_batch_jobs_follow_a_correction_of_the_driver(spark, landing, raw_root, scratch_dir):
+    """Two later drops: driver 2 gets a second result in race 12, then both earlier winners' results go to others."""
+    d, e = "2021-04-11", "2021-04-18"
+    added = [(d, 20, 12, 2, 2, "5", 10.0), (e, 9, 12, 4, 2, "1", 25.0), (e, 6, 11, 4, 1, "1", 25.0)]
+    folder, drops, wh = f"{scratch_dir}/landing", f"{scratch_dir}/raw", Warehouse(f"{scratch_dir}/replay")
+    for feed in ("circuits", "constructors", "drivers", "races", "results"):
+        rows = spark.read.parquet(f"{landing}/{feed}.parquet")
+        if feed == "results":
+            new = spark.createDataFrame([_result_row(*r) for r in added])
+            rows = rows.unionByName(new.select(*(F.col(f.name).cast(f.dataType) for f in rows.schema)))
+        rows.write.parquet(f"{folder}/{feed}.parquet")
+    shutil.copytree(raw_root, drops)
+    for date in (d, e):
+        for feed in rf.FEED_FILES:
+            shutil.copytree(rf.drop_path(drops, feed, C), rf.drop_path(drops, feed, date))
+        with open(f"{rf.drop_path(drops, 'results', date)}/part-0.json", "w") as fh:
+            fh.writelines(json.dumps({k: v for k, v in _result_row(*r).items() if k != "file_date"}) + "\n"
+                          for r in added if r[0] == date)
+    want = RacingData(spark, folder)
+    pairs = lambda rows: {(r.race_id, r.driver_id, r.position, r.points) for r in rows.collect()}
+    teams = _standings(presentation.constructor_standings_rows(want.race_results), "race_year", "team")
+    assert (12, 2, 5, 10) in pairs(want.scored) and not [p for p in pairs(want.scored) if p[:2] == (11, 1)]
+    assert pairs(refresh.calculated_race_results(spark, folder, f"{scratch_dir}/scores")) == pairs(want.scored)
+    refreshed = refresh.refresh_touched_seasons(spark, folder, f"{scratch_dir}/seasons")
+    assert _standings(refreshed, "race_year", "team") == teams
+    replay.replay_all_batches(spark, drops, wh)
+    for table, rows in (("race_results", want.race_results), ("calculated_race_results", want.scored)):
+        assert pairs(spark.read.parquet(wh.presentation(table))) == pairs(rows)
+    assert _standings(spark.read.parquet(wh.presentation("constructor_standings")), "race_year", "team") == teams
+
+
 def test_result_whose_team_is_no_longer_known_leaves_the_wide_table(spark, landing, scratch_dir):
     m, wh = RacingData(spark, landing), Warehouse(scratch_dir)
     dims = refresh.Dimensions(m.races, m.circuits, m.drivers, m.constructors)
