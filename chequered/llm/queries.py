@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chequered.llm import (bpe, decontamination, language, licenses, line_rules, main_text, quality_votes, sharding,
-                           simhash)
+from chequered.llm import (bpe, decontamination, infilling, language, licenses, line_rules, main_text, minhash,
+                           quality_votes, sharding, simhash, whitening)
 
 SHARDS = 24
 
@@ -77,3 +77,27 @@ def document_rules(spark: SparkSession, folder: str) -> DataFrame:
     judged = line_rules.judge_documents(_table(spark, folder, "documents"))
     return judged.select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          "base_failed", "kept")
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles, and the one of each to keep."""
+    return minhash.near_duplicate_sets(_table(spark, folder, "documents"), shingle_words=3, least_percent=85)
+
+
+def infilling_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, and digests of its output and of the text restored from it."""
+    cut = infilling.fill_in_middle(_table(spark, folder, "documents"))
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return cut.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                      digest(F.col("output")).alias("output_sha256"),
+                      digest(infilling.restored(F.col("output"), F.col("form"))).alias("restored_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on up to 32 whitened components, one row each."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"))
+    explained = F.lit(found.explained).cast("array<double>")
+    rows = found.rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(found.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(found.identity_error).cast("double").alias("identity_error"))

@@ -16,10 +16,15 @@ def mixed(hashes: np.ndarray) -> np.ndarray:
     return hashes ^ (hashes >> np.uint64(29))
 
 
-def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of the words of all texts end to end, and where each text starts in them (and the end)."""
-    data = np.frombuffer(b"\0".join([*texts, b""]), np.uint8)
-    codes = WORD_BYTES[data]
+def word_hashes(texts: list[bytes], word_bytes: np.ndarray = WORD_BYTES,
+                separator: bytes = b"\0") -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of the words of all texts end to end, and where each text starts in them (and the end).
+
+    ``word_bytes`` tells what each byte counts as in a word, 0 for a separator;
+    ``separator`` is one of those.
+    """
+    data = np.frombuffer(separator.join([*texts, b""]), np.uint8)
+    codes = word_bytes[data]
     inside = codes != 0
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
