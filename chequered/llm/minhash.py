@@ -8,7 +8,7 @@ the probability of their similarity.
 
 Signatures are cut into bands, and documents with an equal band share a bucket. In
 a large group of copies, comparing all pairs of a bucket would not end. So every
-document is first compared with one member of each of its buckets. Where a bucket
+document is first compared with one central member of each of its buckets. Where a bucket
 still holds unconnected documents, an exact filter tells which of them can be
 similar at all: two sets as similar as asked share one of their rarest shingles.
 Every link is confirmed on the full sets.
@@ -192,8 +192,12 @@ def near_duplicate_sets(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     nodes = stored(equal.withColumn("node", F.monotonically_increasing_id()), "sets")
 
     banded = nodes.select("node", F.explode("bands").alias("bucket"))
-    hubs = banded.groupBy("bucket").agg(F.min("node").alias("hub"), F.max("node").alias("last")).where("hub < last")
-    near = stored(banded.join(hubs.select("bucket", "hub"), "bucket"), "shared-buckets")
+    sizes = banded.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    shared = stored(banded.join(sizes, "bucket"), "shared-buckets")
+    # The hub of a bucket is its member that meets the most others, as that one lies in the middle of a group.
+    meets = shared.groupBy("node").agg(F.sum("size").alias("meets"))
+    hubs = shared.join(meets, "node").groupBy("bucket").agg(F.max_by("node", "meets").alias("hub"))
+    near = stored(shared.select("node", "bucket").join(hubs, "bucket"), "hubs")
 
     # Full sets of the documents that share a bucket, read again from their texts.
     wanted = near.select("node").distinct().join(nodes.select("node", "set_key", "first_id"), "node")
