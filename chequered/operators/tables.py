@@ -7,6 +7,10 @@ partitions (dynamic partition overwrite, set per write so the session's own
 setting never matters). The partition must be a function of the merge key, so
 a replaced row never leaves a copy behind in another folder.
 
+Spark empties a folder before it moves the new files in. So merged rows are first
+written beside the table, and only then put in place. If the job is stopped in
+between, the next upsert of the table finds them there and finishes the swap.
+
 Catalog helpers create a namespace (database) at a location and register
 tables by path as external tables, so SQL users can query them by name.
 """
@@ -14,6 +18,7 @@ tables by path as external tables, so SQL users can query them by name.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,42 +82,77 @@ def _create(df: DataFrame, path: str, partition_col: str | None) -> None:
         _gathered(df, partition_col).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
-def _touched_values(df: DataFrame, partition_col: str) -> list:
-    # One value per touched storage partition: bounded by the table's partition count.
-    return [r[0] for r in df.select(partition_col).distinct().collect()]
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system of ``path``, and the path as it takes it."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), where
 
 
-def _touched_by(source: DataFrame, removed: DataFrame | None, partition_col: str) -> tuple[list, list]:
-    """Partitions that source rows or removed keys fall in, and those that only removed keys reach.
+def _names_in(spark: SparkSession, path: str) -> list[str]:
+    fs, where = _file_system(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(where)] if fs.exists(where) else []
 
-    Only the latter can end up empty. One small job.
-    """
-    marks = source.select(partition_col, F.lit(1).alias("_src"))
-    if removed is not None:
-        marks = marks.unionByName(removed.select(partition_col, F.lit(0).alias("_src")))
-    flags = marks.groupBy(partition_col).agg(F.max("_src").alias("_src")).collect()
-    return [r[0] for r in flags], [r[0] for r in flags if r[1] == 0]
 
+def _mark(spark: SparkSession, path: str) -> None:
+    fs, where = _file_system(spark, path)
+    fs.create(where, True).close()
 
-def _replace_partitions(spark: SparkSession, merged: DataFrame, path: str, partition_col: str,
-                        touched: list, schema: T.StructType, present: list | None = None) -> None:
-    """Overwrite the touched partitions with ``merged``; a touched partition left empty is cleared too.
 
-    ``present``: the partition values ``merged`` holds, when the caller knows them.
-    """
-    present = set(_touched_values(merged, partition_col) if present is None else present)
-    emptied = [v for v in touched if v not in present]
-    if not emptied:
-        overwrite_partitions(merged, path, partition_col)
+def _put_in_place(spark: SparkSession, swap: str, path: str) -> None:
+    """Overwrite the table's partitions, or the table, with the rows of a prepared swap; can be repeated."""
+    emptied = _names_in(spark, f"{swap}/emptied")
+    folders = [name for name in [*_names_in(spark, f"{swap}/rows"), *emptied] if "=" in name]
+    if not folders:
+        write_snapshot(spark.read.parquet(f"{swap}/rows"), path)
         return
-    # Dynamic overwrite leaves a partition without new rows as it is. So the others are written
-    # first, and then each emptied partition is overwritten by itself, with no rows.
-    if present:
-        overwrite_partitions(merged, path, partition_col)
-    rest = T.StructType([f for f in schema.fields if f.name != partition_col])
-    for value in emptied:
-        folder = f"{path.rstrip('/')}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
-        spark.createDataFrame([], rest).write.mode("overwrite").parquet(folder)
+    if table_exists(spark, f"{swap}/rows"):
+        (spark.read.parquet(f"{swap}/rows").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(folders[0].split("=")[0]).parquet(path))
+    for name in emptied:
+        if table_exists(spark, f"{path.rstrip('/')}/{name}"):
+            none = spark.read.parquet(f"{path.rstrip('/')}/{name}").limit(0)
+            spark.createDataFrame([], none.schema).write.mode("overwrite").parquet(f"{path.rstrip('/')}/{name}")
+
+
+def finish_swaps(spark: SparkSession, path: str) -> None:
+    """Finish what a stopped upsert of the table at ``path`` had begun to put in place."""
+    swaps = f"{path.rstrip('/')}.swaps"
+    for name in _names_in(spark, swaps):
+        steps = _names_in(spark, f"{swaps}/{name}")
+        if "ready" in steps and "done" not in steps:
+            _put_in_place(spark, f"{swaps}/{name}", path)
+            _mark(spark, f"{swaps}/{name}/done")
+
+
+def _swap_in(spark: SparkSession, merged: DataFrame, path: str, partition_col: str | None = None,
+             touched: Sequence = ()) -> None:
+    """Replace the touched partitions, or the whole table, by ``merged``; a touched partition without rows is emptied."""
+    swap = f"{path.rstrip('/')}.swaps/{uuid4().hex}"
+    if partition_col is None:
+        merged.write.parquet(f"{swap}/rows")
+    else:
+        _gathered(merged, partition_col).write.partitionBy(partition_col).parquet(f"{swap}/rows")
+        folders = {f"{partition_col}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for v in touched}
+        for name in folders - {*_names_in(spark, f"{swap}/rows")}:
+            _mark(spark, f"{swap}/emptied/{name}")
+    _mark(spark, f"{swap}/ready")
+    _put_in_place(spark, swap, path)
+    fs, where = _file_system(spark, swap)
+    fs.delete(where, True)  # made above
+
+
+def _touched_values(df: DataFrame, removed: DataFrame | None, partition_col: str) -> list:
+    """Partitions that source rows or removed keys fall in: at most one value for each partition of the table."""
+    rows = df.select(partition_col)
+    if removed is not None:
+        rows = rows.union(removed.select(partition_col))
+    return [r[0] for r in rows.distinct().collect()]
+
+
+def _in_partitions(col: str, values: list) -> Column:
+    """Whether ``col`` is one of these values, null included."""
+    found = F.col(col).isin([v for v in values if v is not None])
+    return found | F.col(col).isNull() if None in values else found
 
 
 def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequence[str],
@@ -129,30 +169,27 @@ def upsert_rows(spark: SparkSession, source: DataFrame, path: str, keys: Sequenc
     if check:
         check_merge_keys(source, keys)
     src = source if partition_col is None else source.withColumn(partition_col, partition_of)
+    finish_swaps(spark, path)
     if not table_exists(spark, path):
         _create(src, path, partition_col)
         return
     target = read_table(spark, path, src.schema)
     gone = src.select(*keys) if removed_keys is None else src.select(*keys).unionByName(removed_keys.select(*keys))
     if partition_col is None:
-        merged = target.join(gone, keys, "left_anti").unionByName(src)
-        write_snapshot(merged.checkpoint(eager=True), path)
+        _swap_in(spark, target.join(gone, keys, "left_anti").unionByName(src), path)
         return
     removed = None if removed_keys is None else removed_keys.select(*keys).withColumn(partition_col, partition_of)
-    touched, removal_only = _touched_by(src, removed, partition_col)
-    target = target.where(F.col(partition_col).isin(touched))
-    merged = target.join(gone, keys, "left_anti").unionByName(src)
-    if removal_only:
-        _replace_partitions(spark, merged, path, partition_col, touched, src.schema)
-    else:
-        overwrite_partitions(merged, path, partition_col)
+    touched = _touched_values(src, removed, partition_col)
+    if touched:
+        target = target.where(_in_partitions(partition_col, touched))
+        _swap_in(spark, target.join(gone, keys, "left_anti").unionByName(src), path, partition_col, touched)
 
 
 def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequence[str],
                    update_cols: Sequence[str], removed_keys: DataFrame | None = None,
                    at: Column | None = None, partition_col: str | None = None,
                    partition_of: Column | None = None, schema: T.StructType | None = None,
-                   check: bool = True) -> None:
+                   check: bool = True, version: str | None = None) -> None:
     """Partial merge: on a match only ``update_cols`` change and ``updated_date`` is stamped;
     a new key is inserted with ``created_date`` stamped and ``updated_date`` NULL.
 
@@ -160,6 +197,10 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
     the table). Which side is present is tested with flags, never by
     coalescing values, so an update to NULL is kept. Pass ``check=False`` only
     when the staged keys are unique by construction.
+
+    ``version``: a column of staged rows and removed keys, stored with each row. A
+    stored row is changed or removed only by a newer version, so an upsert that is
+    repeated leaves the table as it was.
     """
     keys = list(keys)
     update_cols = list(update_cols)
@@ -169,57 +210,59 @@ def upsert_columns(spark: SparkSession, staged: DataFrame, path: str, keys: Sequ
     cols = [f.name for f in schema.fields] if schema is not None else staged.columns
     src = staged.withColumn("created_date", now.cast("timestamp")).withColumn(
         "updated_date", F.lit(None).cast("timestamp")).select(*cols)
-    removed = removed_keys.select(*keys).distinct() if removed_keys is not None else None
+    named = [*keys, version] if version else keys
+    removed = removed_keys.select(*named).distinct() if removed_keys is not None else None
     if partition_col is not None:
         src = src.withColumn(partition_col, partition_of)
         removed = removed.withColumn(partition_col, partition_of) if removed is not None else None
+    finish_swaps(spark, path)
     if not table_exists(spark, path):
         _create(src, path, partition_col)
         return
     target = read_table(spark, path, src.schema)
-    touched, removal_only = None, []
+    touched: list = []
     if partition_col is not None:
-        touched, removal_only = _touched_by(src, removed, partition_col)
-        target = target.where(F.col(partition_col).isin(touched))
+        touched = _touched_values(src, removed, partition_col)
+        if not touched:
+            return
+        target = target.where(_in_partitions(partition_col, touched))
+    newer = lambda row: F.lit(True) if version is None else F.coalesce(
+        F.col(f"{row}.{version}") > F.col(f"t.{version}"), F.lit(True))
+    if removed is not None:
+        same = newer("r")
+        for key in keys:
+            same &= F.col(f"t.{key}") == F.col(f"r.{key}")
+        target = target.alias("t").join(removed.alias("r"), same, "left_anti")
+        src = src.join(removed.select(*keys), keys, "left_anti").select(*src.columns)
     t = target.withColumn("_in_target", F.lit(True)).alias("t")
     s = src.withColumn("_in_source", F.lit(True)).alias("s")
-    joined = t.join(s, keys, "full_outer")
+    updates = F.col("t._in_target") & F.col("s._in_source") & newer("s")
+    changing = {*update_cols, version}
     out_cols = []
     for c in src.columns:
         if c in keys:
             out_cols.append(F.col(c))
         elif c == "updated_date":
-            out_cols.append(F.when(F.col("t._in_target") & F.col("s._in_source"), now.cast("timestamp"))
-                            .otherwise(F.col("t.updated_date")).alias(c))
-        elif c in update_cols:
-            out_cols.append(F.when(F.col("s._in_source").isNotNull(), F.col(f"s.{c}"))
-                            .otherwise(F.col(f"t.{c}")).alias(c))
+            out_cols.append(F.when(updates, now.cast("timestamp")).otherwise(F.col("t.updated_date")).alias(c))
         else:
-            out_cols.append(F.when(F.col("t._in_target").isNotNull(), F.col(f"t.{c}"))
-                            .otherwise(F.col(f"s.{c}")).alias(c))
-    merged = joined.select(*out_cols)
-    if removed is not None:
-        merged = merged.join(removed.select(*keys), keys, "left_anti")
-    merged = merged.select(*src.columns)
-    if partition_col is None:
-        write_snapshot(merged.checkpoint(eager=True), path)
-    elif not removal_only:
-        overwrite_partitions(merged, path, partition_col)
-    else:
-        _replace_partitions(spark, merged, path, partition_col, touched, src.schema)
+            kept = F.col("t._in_target").isNotNull()
+            if c in changing:
+                kept &= ~F.coalesce(updates, F.lit(False))
+            out_cols.append(F.when(kept, F.col(f"t.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+    _swap_in(spark, t.join(s, keys, "full_outer").select(*out_cols), path, partition_col, touched)
 
 
-def replace_groups(spark: SparkSession, rows: DataFrame, path: str, partition_col: str,
-                   touched: list, present: list | None = None) -> None:
+def replace_groups(spark: SparkSession, rows: DataFrame, path: str, partition_col: str, touched: list) -> None:
     """Replace whole partitions (seasons, say): ``rows`` holds their new contents.
 
     Touched partitions absent from ``rows`` are cleared; other partitions keep
-    their files. ``present`` lists the partition values in ``rows`` if known.
+    their files.
     """
+    finish_swaps(spark, path)
     if not table_exists(spark, path):
         write_partitioned(rows, path, partition_col)
         return
-    _replace_partitions(spark, rows, path, partition_col, list(touched), rows.schema, present)
+    _swap_in(spark, rows, path, partition_col, touched)
 
 
 # ---------------------------------------------------------------- catalog
@@ -288,19 +331,3 @@ def create_typed_table(spark: SparkSession, database: str, name: str, path: str,
 def cast_to(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Columns of ``schema``, in its order, cast to its types."""
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-
-
-def publish_view(df: DataFrame, name: str) -> DataFrame:
-    """Name a query for reuse in the session."""
-    df.createOrReplaceTempView(name)
-    return df
-
-
-def partition_row_counts(df: DataFrame, col: str) -> DataFrame:
-    """Load audit: rows per value of ``col``, highest value first."""
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("row_count")).orderBy(F.col(col).desc())
-
-
-def total_row_count(df: DataFrame) -> int:
-    """Load audit: number of rows."""
-    return df.count()

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chequered.functions.columns import elapsed_ms, gap_ms
+from chequered.functions.columns import elapsed_ms, gap_ms, lap_time_ms
 from chequered.plans import processed
 from chequered.plans.model import RacingData
 from chequered.sources.schemas import MISSING_MARKER
@@ -113,6 +113,33 @@ def result_time_check(spark: SparkSession, landing_dir: str) -> DataFrame:
     return out.withColumn("agrees", F.col("text_ms") == F.col("milliseconds"))
 
 
+def feed_reconciliation(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Whether results, lap times, pit stops and qualifying agree on who raced, how far and how fast.
+
+    All four tables are laid end to end and grouped once by race and driver.
+    """
+    m = RacingData(spark, landing_dir)
+    pair, nothing = ["race_id", "driver_id"], F.lit(None)
+
+    def rows(df: DataFrame, feed: str, laps=nothing, best=nothing) -> DataFrame:
+        return df.select(*pair, F.lit(feed).alias("feed"), laps.cast("int").alias("laps"), best.cast("long").alias("best"))
+
+    everything = reduce(DataFrame.union, [
+        rows(m.current_results, "results", F.col("laps"), lap_time_ms("fastest_lap_time")),
+        rows(m.lap_times, "lap_times", best=F.col("milliseconds")), rows(m.pit_stops, "pit_stops"),
+        rows(m.qualifying, "qualifying")])
+    of = lambda feed, value=F.lit(1): F.when(F.col("feed") == feed, value)
+    entries = everything.groupBy(*pair).agg(
+        (F.count(of("results")) > 0).alias("in_results"), (F.count(of("qualifying")) > 0).alias("in_qualifying"),
+        F.max(of("results", F.col("laps"))).alias("result_laps"), F.count(of("lap_times")).alias("timed_laps"),
+        F.count(of("pit_stops")).alias("pit_stops"), F.max(of("results", F.col("best"))).alias("result_best_ms"),
+        F.min(of("lap_times", F.col("best"))).alias("timed_best_ms"))
+    untimed = F.max("timed_laps").over(Window.partitionBy("race_id")) == 0
+    agrees = (F.col("in_results") & (untimed | F.coalesce(F.col("result_laps") == F.col("timed_laps"), F.lit(False)))
+              & F.coalesce(F.col("result_best_ms") == F.col("timed_best_ms"), F.lit(True)))
+    return entries.withColumn("agrees", agrees)
+
+
 def rows_per_race_audit(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Stored rows per race in the processed results, lap_times and pit_stops tables."""
     m = RacingData(spark, landing_dir)
@@ -189,3 +216,27 @@ SELECT result_id, file_date, reason FROM (
   FROM results r)
 WHERE reason IS NOT NULL
 """
+
+FEED_RECONCILIATION_SQL = ("WITH " + processed.RESULTS_LAYERS_SQL + "," + processed.LAPS_STORED_SQL + ","
+                           + processed.PITS_STORED_SQL + "," + processed.QUALIFYING_STORED_SQL + r""",
+laps AS (SELECT race_id, driver_id, count(*) AS timed_laps, min(milliseconds) AS best FROM laps_stored GROUP BY ALL),
+stops AS (SELECT race_id, driver_id, count(*) AS stops FROM pits_stored GROUP BY ALL),
+pairs AS (
+  SELECT race_id, driver_id FROM results_current UNION SELECT race_id, driver_id FROM laps
+  UNION SELECT race_id, driver_id FROM stops UNION SELECT race_id, driver_id FROM qualifying_stored
+),
+joined AS (
+  SELECT p.race_id, p.driver_id, r.race_id IS NOT NULL AS in_results,
+    EXISTS (SELECT 1 FROM qualifying_stored q WHERE q.race_id = p.race_id AND q.driver_id = p.driver_id) AS in_qualifying,
+    r.laps AS result_laps, coalesce(l.timed_laps, 0) AS timed_laps, coalesce(s.stops, 0) AS pit_stops,
+    CASE WHEN regexp_matches(trim(r.fastest_lap_time), '^[0-9]+:[0-5][0-9]\.[0-9]{3}$') THEN
+      CAST(split_part(trim(r.fastest_lap_time), ':', 1) AS BIGINT) * 60000
+      + CAST(replace(split_part(trim(r.fastest_lap_time), ':', 2), '.', '') AS BIGINT) END AS result_best_ms,
+    CAST(l.best AS BIGINT) AS timed_best_ms
+  FROM pairs p LEFT JOIN results_current r USING (race_id, driver_id)
+  LEFT JOIN laps l USING (race_id, driver_id) LEFT JOIN stops s USING (race_id, driver_id)
+)
+SELECT *, in_results AND (coalesce(result_laps = timed_laps, false) OR race_id NOT IN (SELECT race_id FROM laps))
+  AND coalesce(result_best_ms = timed_best_ms, true) AS agrees
+FROM joined
+""")

@@ -8,10 +8,11 @@ combines rows map-side and no group is ever held whole in memory.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.operators.ranking import number_runs, rank_scores_within, rank_within, running_total
+from chequered.plans import processed
 from chequered.plans.model import RacingData
 
 # Points of positions 1 to 10 on the modern scale used for the what-if standings.
@@ -212,10 +213,42 @@ def approx_distinct_drivers_per_season(spark: SparkSession, landing_dir: str) ->
         F.hll_sketch_estimate(F.hll_sketch_agg("driverId", 14)).cast("double").alias("drivers_estimate"))
 
 
+def title_deciders(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """The race after which nobody could catch the leader of a season's drivers' championship any more.
+
+    A lead that cannot be caught is the champion's, and points only grow. So it is
+    enough to follow the champion's total and the best one of all others, race by
+    race, against the most points that were still to be had. Seasons level on points
+    to the end, or with one driver, have no such race.
+    """
+    entries = RacingData(spark, landing_dir).results_with_races.select(
+        "race_year", "race_id", "race_date_text", "driver_id", F.coalesce("points", F.lit(0.0)).alias("points"))
+    totals = entries.groupBy("race_year", "driver_id").agg(F.sum("points").alias("total"))
+    best = totals.groupBy("race_year").agg(F.max("total").alias("total"), F.count(F.lit(1)).alias("drivers"))
+    champions = (totals.join(best, ["race_year", "total"]).groupBy("race_year", "drivers")
+                 .agg(F.min("driver_id").alias("champion"), F.count(F.lit(1)).alias("level"))
+                 .where("level = 1 AND drivers > 1").select("race_year", "champion"))
+
+    of_driver = Window.partitionBy("race_year", "driver_id").orderBy("race_date_text", "race_id")
+    so_far = entries.withColumn("so_far", F.sum("points").over(of_driver)).join(champions, "race_year")
+    own = F.col("driver_id") == F.col("champion")
+    races = so_far.groupBy("race_year", "champion", "race_id", "race_date_text").agg(
+        F.max("points").alias("most"), F.max(F.when(own, F.col("so_far"))).alias("own"),
+        F.max(F.when(~own, F.col("so_far"))).alias("others"))
+    order = Window.partitionBy("race_year").orderBy("race_date_text", "race_id")
+    later = order.rowsBetween(1, Window.unboundedFollowing)
+    none = F.lit(0.0)  # before a driver's first race
+    states = races.select(
+        "race_year", "race_id", "race_date_text", F.col("champion").alias("driver_id"),
+        (F.coalesce(F.max("own").over(order), none) - F.coalesce(F.max("others").over(order), none)).alias("lead"),
+        F.coalesce(F.sum("most").over(later), none).alias("open_points"), F.count(F.lit(1)).over(later).alias("races_left"))
+    return (states.where("lead > open_points").withColumn("_at", F.row_number().over(order)).where("_at = 1")
+            .select("race_year", "race_id", "driver_id", "lead", "open_points", "races_left"))
+
+
 # ---------------------------------------------------------------- DuckDB check SQL
 # DuckDB SQL over the raw feeds (the result layers come from processed.RESULTS_LAYERS_SQL).
 def _with_current(body: str) -> str:
-    from chequered.plans import processed
     return ("WITH " + processed.RESULTS_LAYERS_SQL.strip() + ",\n"
             "cur AS (SELECT c.*, r.year AS race_year, r.date AS race_date_text, r.circuitId AS circuit_id "
             "FROM results_current c JOIN races r ON r.raceId = c.race_id)\n" + body)
@@ -317,3 +350,32 @@ SELECT *, rank() OVER (PARTITION BY race_year ORDER BY total_points DESC, wins D
     count(*) FILTER (WHERE position = 1) AS wins
   FROM cur JOIN drivers d ON d.driverId = cur.driver_id GROUP BY ALL)
 """)
+
+# Every driver's total after every race of the season, spelled out.
+TITLE_DECIDERS_SQL = "WITH " + processed.RESULTS_LAYERS_SQL + r""", entries AS (
+  SELECT r.year, r.date, c.race_id, c.driver_id, coalesce(c.points, 0) AS points
+  FROM results_current c JOIN races r ON r.raceId = c.race_id
+),
+season_races AS (
+  SELECT year, race_id, max(points) AS most, row_number() OVER (PARTITION BY year ORDER BY date, race_id) AS no
+  FROM entries GROUP BY year, date, race_id
+),
+totals AS (
+  SELECT r.year, r.no, d.driver_id, coalesce(sum(e.points), 0) AS total
+  FROM season_races r JOIN (SELECT DISTINCT year, driver_id FROM entries) d USING (year)
+  JOIN season_races p ON p.year = r.year AND p.no <= r.no
+  LEFT JOIN entries e ON e.race_id = p.race_id AND e.driver_id = d.driver_id GROUP BY ALL
+),
+leads AS (
+  SELECT year, no, arg_max(driver_id, total) AS driver_id, max(total) - list_sort(list(total), 'DESC')[2] AS lead
+  FROM totals GROUP BY year, no HAVING count(*) > 1
+),
+states AS (
+  SELECT l.year, l.no, s.race_id, l.driver_id, l.lead,
+    coalesce((SELECT sum(most) FROM season_races f WHERE f.year = l.year AND f.no > l.no), 0) AS open_points,
+    (SELECT count(*) FROM season_races f WHERE f.year = l.year AND f.no > l.no) AS races_left
+  FROM leads l JOIN season_races s USING (year, no)
+)
+SELECT year AS race_year, race_id, driver_id, lead, open_points, races_left FROM states WHERE lead > open_points
+QUALIFY row_number() OVER (PARTITION BY year ORDER BY no) = 1
+"""

@@ -83,7 +83,7 @@ class RacingData:
     def scored(self) -> DataFrame:
         """calculated_race_results as the batch-by-batch partial upserts leave it."""
         return presentation.scored_finishes_rebuilt(self.raw.results(), self.current_results, self.races,
-                                                    self.drivers, self.constructors, self.at)
+                                                    self.drivers, self.constructors, self.at).drop("scored_on")
 
     @cached_property
     def results_with_races(self) -> DataFrame:

@@ -49,6 +49,28 @@ def pit_stints(spark: SparkSession, landing_dir: str) -> DataFrame:
     return stints.withColumn("laps", (F.col("end_lap") - F.col("start_lap") + 1).cast("int"))
 
 
+def stint_pace_trend(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much a driver's lap times rise or fall per lap within each stint between pit stops.
+
+    Slow for other reasons are lap 1, laps with a stop and the laps after those; they
+    are left out. A stint needs five other laps. The trend is the slope of the
+    least-squares line over lap numbers.
+    """
+    m = RacingData(spark, landing_dir)
+    key = ["race_id", "driver_id", "lap"]
+    stops = m.pit_stops.where("lap IS NOT NULL").select(*key, F.lit(True).alias("stopped")).distinct()
+    laps = m.lap_times.select(*key, "milliseconds").join(stops, key, "full_outer")
+    before = Window.partitionBy("race_id", "driver_id").orderBy("lap").rowsBetween(Window.unboundedPreceding, -1)
+    placed = laps.select(
+        *key, "milliseconds", "stopped", (F.count("stopped").over(before) + 1).cast("int").alias("stint"),
+        F.max(F.when(F.col("stopped"), F.col("lap"))).over(before).alias("last_stop"))
+    steady = placed.where("lap > 1 AND stopped IS NULL AND milliseconds IS NOT NULL").where(
+        F.coalesce(F.col("lap") > F.col("last_stop") + 1, F.lit(True)))
+    return steady.groupBy("race_id", "driver_id", "stint").agg(
+        F.count(F.lit(1)).alias("laps_used"), F.avg("milliseconds").alias("mean_ms"),
+        F.regr_slope("milliseconds", "lap").alias("trend_ms")).where("laps_used >= 5")
+
+
 def team_pit_stop_ranking(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Teams ranked within each season by their median pit-stop time, fastest first."""
     m = RacingData(spark, landing_dir)
@@ -132,3 +154,13 @@ FROM results_current cur JOIN (
   SELECT race_id, driver_id, position FROM qualifying_stored
   QUALIFY row_number() OVER (PARTITION BY race_id, driver_id ORDER BY qualify_id) = 1) q USING (race_id, driver_id)
 """
+
+STINT_PACE_TREND_SQL = "WITH " + processed.LAPS_STORED_SQL + "," + processed.PITS_STORED_SQL + r"""
+SELECT race_id, driver_id, stint, count(*) AS laps_used, avg(milliseconds) AS mean_ms,
+  regr_slope(milliseconds, lap) AS trend_ms
+FROM (SELECT l.*, CAST(1 + (SELECT count(DISTINCT p.lap) FROM pits_stored p WHERE p.race_id = l.race_id
+                        AND p.driver_id = l.driver_id AND p.lap < l.lap) AS INTEGER) AS stint
+      FROM laps_stored l WHERE l.lap > 1 AND NOT EXISTS (
+        SELECT 1 FROM pits_stored p WHERE p.race_id = l.race_id AND p.driver_id = l.driver_id AND p.lap IN (l.lap, l.lap - 1)))
+GROUP BY ALL HAVING count(*) >= 5
+"""

@@ -16,7 +16,7 @@ from chequered.operators.ranking import rank_scores_within, rank_within
 from chequered.plans import processed
 
 SCORED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id", "position", "points",
-                  "calculated_points", "created_date", "updated_date"]
+                  "calculated_points", "created_date", "updated_date", "scored_on"]
 
 
 def race_results_rows(current: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
@@ -75,6 +75,7 @@ def scored_finishes_rebuilt(raw_results: DataFrame, current: DataFrame, races: D
 
     A key carries an ``updated_date`` when its latest version and the version
     before it both qualified (a match updated it); otherwise it was last inserted.
+    ``scored_on`` is the batch that the latest version came with.
     """
     now = load_time(at)
     final = scored_finishes(current, races, drivers, constructors).drop("file_date")
@@ -84,12 +85,12 @@ def scored_finishes_rebuilt(raw_results: DataFrame, current: DataFrame, races: D
     history = (versions.withColumn("_prev", F.lag("qualified").over(by_key))
                        .withColumn("_last", F.lead("file_date").over(by_key).isNull())
                        .where("_last")
-                       .select("driver_id", "race_id",
+                       .select("driver_id", "race_id", F.col("file_date").alias("scored_on"),
                                (F.col("qualified") & F.coalesce(F.col("_prev"), F.lit(False))).alias("_updated")))
     out = final.join(history, ["driver_id", "race_id"], "left")
     return out.select(*[c for c in final.columns],
                       now.alias("created_date"),
-                      F.when(F.col("_updated"), now).cast("timestamp").alias("updated_date")).select(*SCORED_COLUMNS)
+                      F.when(F.col("_updated"), now).cast("timestamp").alias("updated_date"), "scored_on").select(*SCORED_COLUMNS)
 
 
 # ---------------------------------------------------------------- standings

@@ -13,9 +13,9 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from chequered.plans import dominance, ingest, presentation, processed, refresh, replay
+from chequered.plans import change_feed, dominance, ingest, presentation, processed, refresh, replay
 from chequered.plans.model import RacingData
-from chequered.plans.warehouse import Warehouse
+from chequered.plans.warehouse import PRESENTATION_TABLES, PROCESSED_TABLES, Warehouse
 from chequered.sources import raw_files as rf
 from chequered.streaming import feeds
 
@@ -190,6 +190,53 @@ def test_replaying_a_drop_changes_nothing_but_load_times(spark, raw_root, scratc
     assert sorted(ingest.read_processed(spark, wh, "results").drop("ingestion_date").collect()) == first
 
 
+def _scores(spark, wh):
+    rows = spark.read.parquet(wh.presentation("calculated_race_results")).collect()
+    return sorted((r.race_id, r.driver_id, r.position, r.points, r.scored_on, r.updated_date is not None) for r in rows)
+
+
+def test_scores_stay_as_they_are_when_drops_are_applied_again(spark, landing, raw_root, scratch_dir):
+    """A second run, each drop once more in order, and a drop of the replay presented again."""
+    wh = Warehouse(f"{scratch_dir}/scores")
+    refresh.calculated_race_results(spark, landing, wh.root)
+    first = _scores(spark, wh)
+    assert len(first) == 8 and [r[:2] for r in first if r[-1]] == [(11, 3)]
+    refresh.calculated_race_results(spark, landing, wh.root)
+    assert _scores(spark, wh) == first
+    m = RacingData(spark, landing)
+    for _, changed in refresh.changes_by_batch(spark, m.raw.results(), wh, "again"):
+        refresh.upsert_scores(spark, changed, refresh.dimensions(m), wh)
+    assert _scores(spark, wh) == first
+    wh = Warehouse(f"{scratch_dir}/replay")
+    replay.replay_all_batches(spark, raw_root, wh)
+    assert _scores(spark, wh) == first
+    for date in (B, C):
+        replay.present_drop(spark, raw_root, date, wh)
+    assert _scores(spark, wh) == first
+    for layer, tables in ((wh.processed, PROCESSED_TABLES), (wh.presentation, PRESENTATION_TABLES)):
+        for table in tables:
+            database = wh.processed_db if layer == wh.processed else wh.presentation_db
+            assert spark.table(f"{database}.{table}").count() == spark.read.parquet(layer(table)).count() > 0
+
+
+def test_change_feed_rebuilds_the_wide_results(spark, landing, scratch_dir):
+    feed = change_feed.incremental_race_results(spark, landing, scratch_dir).collect()
+    changes = {(r.file_date, r.race_id, r.driver_id): (r.change, r.position) for r in feed}
+    assert len(changes) == len(feed) == 12
+    assert {k[1:]: v for k, v in changes.items() if k[0] == C} == {(11, 3): ("updated", 9), (12, 3): ("updated", 12)}
+    state = {}
+    for r in sorted(feed, key=lambda r: r.file_date):
+        state.pop((r.race_id, r.driver_id), None)
+        if r.change != "removed":
+            state[r.race_id, r.driver_id] = (r.position, r.points, r.team, r.result_file_date)
+    assert state == {(r.race_id, r.driver_id): (r.position, r.points, r.team, r.result_file_date)
+                     for r in RacingData(spark, landing).race_results.collect()}
+    assert change_feed.incremental_race_results(spark, landing, scratch_dir).count() == 12
+    with pytest.raises(RuntimeError):
+        rows = spark.range(3)
+        change_feed.check_against_rebuild(rows, rows.where("id > 0"))
+
+
 def test_lap_stream_restarts_and_equals_batch_load(spark, landing, raw_root, scratch_dir):
     wh = Warehouse(scratch_dir)
     streamed = feeds.stream_lap_times_upsert(spark, raw_root, wh)

@@ -54,6 +54,9 @@ CASES = [
     ("batch_merge_summary", audits.batch_merge_summary, audits.BATCH_MERGE_SUMMARY_SQL),
     ("result_time_check", audits.result_time_check, audits.RESULT_TIME_CHECK_SQL),
     ("rows_per_race_audit", audits.rows_per_race_audit, audits.ROWS_PER_RACE_AUDIT_SQL),
+    ("title_deciders", careers.title_deciders, careers.TITLE_DECIDERS_SQL),
+    ("stint_pace_trend", pits.stint_pace_trend, pits.STINT_PACE_TREND_SQL),
+    ("feed_reconciliation", audits.feed_reconciliation, audits.FEED_RECONCILIATION_SQL),
     ("quarantine_bad_results", ingest.quarantine_bad_results, audits.QUARANTINE_BAD_RESULTS_SQL),
 ]
 

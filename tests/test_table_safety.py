@@ -1,10 +1,12 @@
 """Upserts, registered names and late drops under conditions that could lose rows."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
+from chequered.operators import tables
 from chequered.operators.tables import (create_layer, read_table, register_table, replace_groups, reset_layers,
                                         upsert_rows, write_partitioned)
 from chequered.plans import ingest
@@ -38,6 +40,28 @@ def test_emptied_partition_leaves_neighbours_alone(spark, scratch_dir):
     assert os.listdir(f"{path}/season=2001") == before
 
 
+@pytest.mark.parametrize("partition", ["part", None])
+def test_a_stop_in_the_middle_of_an_upsert_loses_no_row(spark, scratch_dir, monkeypatch, partition):
+    """The first upsert stops when the old files are gone and the new ones are not there yet."""
+    path = f"{scratch_dir}/table"
+    rows = lambda *ids: spark.createDataFrame([(i,) for i in ids], "id long")
+    upsert = lambda df: upsert_rows(spark, df, path, ["id"], partition, F.col("id") % 2)
+    upsert(rows(1, 2, 3, 4))
+    finish = tables._put_in_place
+
+    def stop(spark, swap, path):
+        shutil.rmtree(f"{path}/part=1" if partition else path)
+        raise InterruptedError
+
+    monkeypatch.setattr(tables, "_put_in_place", stop)
+    with pytest.raises(InterruptedError):
+        upsert(rows(5))
+    monkeypatch.setattr(tables, "_put_in_place", finish)
+    upsert(rows(5))
+    upsert(rows(6))
+    assert sorted(r.id for r in read_table(spark, path).collect()) == [1, 2, 3, 4, 5, 6]
+
+
 def test_names_follow_the_warehouse_and_layers_reset(spark, scratch_dir):
     database = "safety_layer"
     create_layer(spark, database, f"{scratch_dir}/layer")
