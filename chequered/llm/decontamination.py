@@ -132,7 +132,7 @@ def _best_overlap(doc: Column, item: Column, item_words: Column) -> Column:
         F.array_max(windows) / F.lit(float(OVERLAP_WORDS)))
 
 
-def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def find_overlaps(docs: DataFrame, benchmark: DataFrame, least_words: int = 1) -> DataFrame:
     """(doc_id, item_id, first_word, similarity): the benchmark items that each document holds a passage of.
 
     A passage is shared if 13 words in a row agree in at least 80 % of their
@@ -141,9 +141,11 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Thai and other scripts without spaces is a word.
     first_word is the place in the document (from 0) where the first hit lies,
     similarity the best one. Null texts hold nothing. Rows with the same id count
-    as one document, those without an id as another.
+    as one document, those without an id as another. Items of fewer than
+    ``least_words`` words are not looked for.
     """
-    items = seeds_of(benchmark.select(F.col("item_id").alias("id"), "text"), padding=-1)
+    items = seeds_of(benchmark.select(F.col("item_id").alias("id"), "text"), padding=-1).where(
+        F.col("n_words") >= least_words)
     bits = seed_filter(items)
     short = [row[0] for row in items.where(F.col("n_words") <= SHORT_ITEM_WORDS).select("n_words").distinct().collect()]
     found = seeds_of(docs.select(F.col("doc_id").alias("id"), "text"), bits, padding=-2, short=short)

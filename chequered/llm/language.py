@@ -71,7 +71,7 @@ def _cluster(rows: np.ndarray, k: int = CENTROIDS, passes: int = 10) -> np.ndarr
 def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> LanguageModel:
     """Learn from rows with text and lang; ``sample`` rows a language at most.
 
-    Raises ValueError if there is none with a letter.
+    Without any that has a letter, the model knows no language.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
     lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
@@ -79,7 +79,7 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Langu
     rows = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select(
         "lang", packed_counts(F.col("text"), _counts).alias("counts")).toPandas()
     if not len(rows):
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0))
     counts = unpacked_counts(rows["counts"])
     idf = inverse_frequency(counts)
     vectors = weighted(counts, idf)
@@ -99,8 +99,12 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Langu
 def language_of(spark: SparkSession, model: LanguageModel, text: Column) -> Column:
     """Struct of lang, score (cosine to the nearest centroid, 0 to 1) and rejected, for every text.
 
-    A null text and one without a letter are ``und`` with score 0, and rejected.
+    A null text and one without a letter are ``und`` with score 0, and rejected; so
+    is every text if the model knows no language. Of equally near centroids the first
+    language in alphabetical order counts.
     """
+    if not model.languages:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"))
     shared = spark.sparkContext.broadcast(model)  # as large as the languages need, whatever the corpus
     columns = ["lang", "score", "rejected"]
 

@@ -23,13 +23,13 @@ MOST_SYMBOLS = 0.05
 SHORT_LINE_WORDS = 4
 # A document is rejected if the lines that pass hold less than this share of its characters.
 LEAST_KEPT = 0.5
-# Phrases of page furniture; a line of at most BOILERPLATE_WORDS words that holds one fails.
+# Phrases of page furniture; a line fails if they make up at least BOILERPLATE_SHARE of it.
 BOILERPLATE = (
     "accept cookies", "all rights reserved", "click here", "cookie policy", "enable javascript", "log in", "lorem ipsum",
     "powered by", "privacy policy", "read more", "share this", "sign in", "sign up", "skip to content",
     "subscribe to our newsletter", "terms of service", "terms of use", "use cookies",
 )
-BOILERPLATE_WORDS = 15
+BOILERPLATE_SHARE = 0.4
 
 
 def _words(text: Column) -> Column:
@@ -40,19 +40,21 @@ def _has_word(line: Column) -> Column:
     return F.btrim(line, F.lit(WHITE_SPACE)) != ""
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line is running text; a blank line passes."""
+def line_passes(line: Column, is_last: Column) -> Column:
+    """Whether a line is running text; a blank line passes, and so does a short last one."""
     n_words = F.size(F.split(F.btrim(line, F.lit(WHITE_SPACE)), r"[\x20\x09-\x0D]+"))
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOLS, ""))
     shouting = (F.length(line) >= 20) & ~line.rlike(r"\p{Ll}") & line.rlike(r"\p{Lu}")
-    furniture = (n_words <= BOILERPLATE_WORDS) & line.rlike(r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b")
-    cut_off = (n_words < SHORT_LINE_WORDS) & ~line.rlike(r"[\p{P}]\s*$")
+    phrases = r"(?i)\b(?:" + "|".join(BOILERPLATE) + r")\b"
+    furniture = line.rlike(phrases) & (F.length(F.regexp_replace(line, phrases, "")) <= (1 - BOILERPLATE_SHARE) * F.length(line))
+    cut_off = ~is_last & (n_words < SHORT_LINE_WORDS) & ~line.rlike(r"[\p{P}]\s*$")
     return ~_has_word(line) | ~((symbols > MOST_SYMBOLS * F.length(line)) | shouting | furniture | cut_off)
 
 
 def cleaned(text: Column) -> Column:
     """The text without the lines that fail."""
-    return F.array_join(F.filter(F.split(text, "\n"), line_passes), "\n")
+    lines = F.split(text, "\n")
+    return F.array_join(F.filter(lines, lambda line, at: line_passes(line, at == F.size(lines) - 1)), "\n")
 
 
 def judge_documents(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,8 @@ text that is links. The best container is the article. Siblings with enough
 points of their own belong to it, and prose and headings beside it too. Menus,
 forms, adverts, reader comments and other furniture are left out before, by their
 tags and by the names that pages commonly give them. Names can mislead, and some
-pages are one large form, so neither takes out what holds the article.
+pages are one large form, so neither takes out what holds the article. Nor do names
+take words out of a sentence, or a section of the article that is mostly prose.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Blocks that hold text for the element around them; other blocks keep their text's points.
 PARAGRAPHS = HEADINGS | frozenset("p pre blockquote li dd dt figcaption address td th".split())
 # Elements that are never part of an article.
-LEFT_OUT = frozenset("aside button canvas dialog embed footer head iframe input math menu nav noscript object script "
-                     "select style svg template textarea title".split())
+LEFT_OUT = frozenset("annotation annotation-xml aside button canvas dialog embed footer head iframe input menu nav noscript "
+                     "object script select style svg template textarea title".split())
+# Elements whose names tell nothing: they stand in the article's text, and sites build such ids from headings.
+PLAIN_NAMES = HEADINGS | {"li", "html", "body", "main"}
 # A start tag of the first kind ends an open element of the second, looked for up to one of the third.
 ENDED_BY_START = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -69,26 +72,30 @@ def is_prose(text: str, linked: int) -> bool:
 class PageTree(HTMLParser):
     """Elements of a page (parent, tag, whether left out) and its blocks of text in order.
 
-    ``doubtful`` has the blocks that look like furniture by name or are forms, and whether they may hold much prose.
+    ``doubtful`` has the blocks that look like furniture by name or are forms, and whether they may hold much prose;
+    ``sections`` has those that can be sections of the article with a misleading id.
     """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.parents, self.tags, self.out = [0], ["#page"], [False]
         self.doubtful: dict[int, bool] = {}
+        self.sections: set[int] = set()
+        self.named_inline: set[int] = set()
         self.open = [0]
         self.open_tags: Counter[str] = Counter()
         self.blocks: list[tuple[int, str, int]] = []  # element, text, characters in links
         self.pieces: list[str] = []
         self.link_chars = 0
+        self.words_outside = False  # whether the block has text outside inline elements with names of furniture
 
     def end_block(self) -> None:
         if self.pieces:
             text = " ".join("".join(self.pieces).split())
-            if text:
+            if text and self.words_outside:
                 at = next(node for node in reversed(self.open) if self.tags[node] in BLOCK or not node)
                 self.blocks.append((at, text, min(self.link_chars, len(text))))
-            self.pieces, self.link_chars = [], 0
+            self.pieces, self.link_chars, self.words_outside = [], 0, False
 
     def close_to(self, tags: set[str], limits: set[str] | frozenset[str]) -> None:
         """End the innermost open element with one of these tags and all within it, if no limit lies between."""
@@ -120,16 +127,21 @@ class PageTree(HTMLParser):
         self.parents.append(parent)
         self.tags.append(tag)
         names = self.furniture_names(tag, attrs)
-        self.out.append(self.out[parent] or tag in LEFT_OUT or self.is_hidden(tag, attrs) or (
-            bool(names) and tag not in BLOCK))
-        if names:
-            self.doubtful[len(self.tags) - 1] = bool(names & LONG_FURNITURE)
+        self.out.append(self.out[parent] or tag in LEFT_OUT or self.is_hidden(tag, attrs))
+        node = len(self.tags) - 1
+        if names and tag in BLOCK:
+            self.doubtful[node] = bool(names & LONG_FURNITURE)
+            if tag == "section" and not names & LONG_FURNITURE and not self.furniture_names(
+                    tag, [(name, value) for name, value in attrs if name != "id"]):
+                self.sections.add(node)
+        elif names or (parent in self.named_inline and tag not in BLOCK):
+            self.named_inline.add(node)
         self.open.append(len(self.tags) - 1)
         self.open_tags[tag] += 1
 
     def furniture_names(self, tag: str, attrs: list[tuple[str, str | None]]) -> set[str]:
         """Words in the element's tag and names that mark furniture."""
-        if tag in ("html", "body", "main"):
+        if tag in PLAIN_NAMES:
             return set()
         in_article = self.open_tags["article"] or self.open_tags["main"]
         found = {tag} if tag == "form" or (tag == "header" and not in_article) else set()
@@ -137,7 +149,7 @@ class PageTree(HTMLParser):
             if name in ("class", "id", "role") and value:
                 parts = {part.lower() for part in NAME_PARTS.findall(ABOUT_OTHERS.sub(" ", value))}
                 found |= parts & FURNITURE
-                if not in_article and tag not in HEADINGS:
+                if not in_article:
                     found |= parts & PAGE_HEADER
         return found
 
@@ -151,8 +163,9 @@ class PageTree(HTMLParser):
         if not self.doubtful:
             return
         n = len(self.tags)
-        prose, articles, titles = [0] * n, [0] * n, [0] * n
+        prose, articles, titles, chars = [0] * n, [0] * n, [0] * n, [0] * n
         for at, text, linked in self.blocks:
+            chars[at] += len(text)
             if is_prose(text, linked):
                 prose[at] += len(text)
             titles[at] += self.tags[at] == "h1"
@@ -163,13 +176,15 @@ class PageTree(HTMLParser):
             articles[node] = int(self.tags[node] == "article" and not (  # others are mostly comments
                 in_article[node] or self.out[node] or self.doubtful.get(node)))
         for node in range(n - 1, 0, -1):
-            for sums in (prose, articles, titles):
+            for sums in (prose, articles, titles, chars):
                 sums[self.parents[node]] += sums[node]
 
         def holds_article(node: int, long: bool) -> bool:
             is_article = self.tags[node] == "article"
             if is_article and articles[node]:
                 return True
+            if node in self.sections and in_article[node] and 2 * prose[node] > chars[node]:
+                return True
             if articles[0]:
                 found = articles[node] == articles[0] if long else articles[node] > 0
             else:
@@ -187,6 +202,7 @@ class PageTree(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self.out[self.open[-1]]:
             self.pieces.append(data)
+            self.words_outside |= self.open[-1] not in self.named_inline and not data.isspace()
             if self.open_tags["a"]:
                 self.link_chars += len(data)
 

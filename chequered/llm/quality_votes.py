@@ -58,7 +58,7 @@ def _counts(texts: list[bytes]) -> np.ndarray:
 def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_LABEL) -> QualityModel:
     """Learn from documents with a label (columns doc_id, quality); ``sample`` rows a label at most.
 
-    Rows without text, id or label teach nothing. Raises ValueError if none is left.
+    Rows without text, id or label teach nothing. Learned from no rows, the model gives every text the score 0.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
@@ -67,7 +67,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_L
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "quality", packed_counts(F.col("text"), _counts).alias("counts")).toPandas()
     if not len(rows):
-        raise ValueError("no labelled text to learn quality from")
+        return QualityModel(np.zeros(0), np.zeros((0, 0)), np.zeros((0, 0)), np.zeros(0), 0.0)
     totals = {row["quality"]: row["count"] for row in known.groupBy("quality").count().collect()}
     counts, good = unpacked_counts(rows["counts"]), rows["quality"].to_numpy(float)
     idf = inverse_frequency(counts)
@@ -80,6 +80,8 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_L
 
 def quality_score(spark: SparkSession, model: QualityModel, text: Column) -> Column:
     """Share of the vote for good quality, 0 to 1; a null or blank text gets the share of good ones learned from."""
+    if not len(model.labels):
+        return F.lit(model.prior)
     shared = spark.sparkContext.broadcast(model)  # SAMPLE_PER_LABEL vectors a label, whatever the corpus
 
     def vote(texts: list[bytes]) -> pd.DataFrame:

@@ -51,6 +51,20 @@ def test_lines_are_cleaned_before_the_verdict(documents):
     assert [r.doc_id for r in judge_documents(docs).where("kept").select("doc.doc_id").collect()] == [1]
 
 
+def test_sentences_with_a_boilerplate_phrase_and_a_short_last_line_stay(documents):
+    text = ("Please log in to the server and start the job.\nThe use of terms of service in contracts is old.\nIt works well"
+            "\nSign up\nYours truly")
+    row = judge_documents(documents([(1, text)])).first()
+    assert row.clean_text.split("\n") == text.split("\n")[:2] + ["Yours truly"] and row.kept
+
+
+def test_learning_from_nothing(documents):
+    docs = documents([(1, "Some text."), (2, None)])
+    assert {(r.lang_pred, r.score) for r in detect_languages(docs, learn_languages(docs.where("false"))).collect()} == {("und", 0.0)}
+    labels = docs.selectExpr("doc_id", "1 AS quality").where("false")
+    assert {r.score for r in score_documents(docs, learn_quality(docs, labels)).collect()} == {0.0}
+
+
 def test_licences(documents, odd_rows):
     notice = "This work is licensed under the GNU General Public License, version 3."
     docs = documents([*odd_rows, (10, "Released under\nthe MIT License. CC-BY-NC"), (11, "Text.\n" + notice),
@@ -115,6 +129,17 @@ def test_text_beside_the_best_container_is_kept():
             assert main_text_of(f"<body>{page}<ul><li><a href=z>Home</a></ul></body>").split("\n") == [lead, *story, end]
 
 
+def test_names_do_not_take_words_or_sections_out_of_the_article():
+    prose = "<p>This is a long paragraph of the article, with commas, words and a full stop at its very end.</p>"
+    page = lambda more: main_text_of(f"<nav>Home</nav><article>{prose * 3}{more}</article><footer>F</footer>").split("\n")[3:]
+    assert page('<p>The <a class="popup">derivative</a> is <span class="notice">never</span> <math><mn>0</mn></math></p>') == [
+        "The derivative is never 0"]
+    assert page('<h2 id="related-work">Related work</h2><ul><li class="skip">Skip a stitch</li></ul>') == ["Related work", "Skip a stitch"]
+    assert len(page(f'<section id="related-work"><h2>Related work</h2>{prose}</section>')) == 2
+    assert page('<div><a class="share">Tweet <b>this</b></a> <span class="ad">Ad</span></div>') == []
+    assert page(f'<section id="comments">{prose}</section><div class="newsletter">{prose}</div>') == []
+
+
 def test_names_and_forms_do_not_remove_the_article():
     story = [f"Paragraph {i}, which is long enough, has commas, and tells more of the story than others." for i in range(4)]
     inner = "".join(f"<p>{p}</p>" for p in story) + "<div class=share><p>Share this with all of your friends.</p></div>"
@@ -164,7 +189,7 @@ def test_quality_of_held_out_documents(documents, odd_rows, small_tables):
 def test_pipeline_on_odd_and_empty_tables(spark, documents, odd_rows, scratch_dir):
     prose = ["The weather was fine that day, and everybody went out for a long walk near the old river.",
              "Later they cooked soup, told stories of their travels, and listened to a radio play until midnight came."]
-    spark.createDataFrame([(1, prose[1])], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    spark.createDataFrame([(1, prose[1]), (2, "The weather"), (3, "fine")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     docs = documents([*odd_rows, (50, prose[0]), (51, prose[0]), (52, prose[1]), (53, None)])
     for rows, want in ((docs, {50}), (docs.where("false"), set())):
         for _, stage in corpus_pipeline.STAGES[:-1]:
