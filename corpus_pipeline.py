@@ -13,19 +13,24 @@ from pyspark.sql import functions as F
 from chequered.llm import bpe, decontamination, language, line_rules, simhash
 from chequered.llm.stored import stored
 
+# A benchmark item of fewer words, such as a one-word answer, stands in many texts that have nothing to do with it.
+TELLING_WORDS = 8
+
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without the lines that fail; n_chars counts what is left."""
     kept = line_rules.judge_documents(docs).where("kept")
-    changed = {"text": F.col("clean_text"), "n_chars": F.length("clean_text").cast(docs.schema["n_chars"].dataType)}
+    changed = {"text": F.col("clean_text")}
+    if "n_chars" in docs.columns:
+        changed["n_chars"] = F.length("clean_text").cast(docs.schema["n_chars"].dataType)
     return kept.select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the documents' own labels teach."""
-    if docs.where("text IS NOT NULL AND lang IS NOT NULL").isEmpty():
-        return docs
     model = language.learn_languages(docs)
+    if not model.languages:  # no labelled text: nothing to tell languages apart by
+        return docs
     return docs.where(~language.language_of(spark, model, F.col("text"))["rejected"])
 
 
@@ -35,9 +40,9 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no passage of the benchmark; rows without an id cannot be named, and stay."""
+    """Documents that hold no telling passage of the benchmark; rows without an id cannot be named, and stay."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = stored(decontamination.find_overlaps(docs, benchmark).select("doc_id").distinct(), "contaminated")
+    found = stored(decontamination.find_overlaps(docs, benchmark, TELLING_WORDS).select("doc_id").distinct(), "contaminated")
     return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
 
 
