@@ -78,6 +78,14 @@ def test_licences(documents, odd_rows):
     assert scan_licenses(docs).count() == docs.count() and scan_licenses(docs.where("false")).count() == 0
 
 
+def test_other_texts_with_the_words_of_a_notice(documents):
+    prose = ("The source of this river is the subject of many old songs, and the form of the code to which the terms of public "
+             "life are tied is a license for joy.")
+    docs = documents([(1, "This work is licensed under the Creative Commons Attribution Public License, version 3."), (2, prose),
+                      (3, "This work is licensed under the GNU General Public License, version 3.")])
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "", 2: "", 3: "gpl"}
+
+
 def test_wrapped_licence_notices(documents):
     draw = random.Random(3)
     other = "\n".join(" ".join(draw.choice(["river", "stone", "walk", "green", "paper", "under", "the"]) for _ in range(12))
