@@ -102,10 +102,10 @@ def _points_and_wins(rows: DataFrame, keys: list[str]) -> DataFrame:
         F.count(F.when(F.col("position") == 1, F.lit(1))).alias("wins"))
 
 
-def driver_standings_rows(race_results: DataFrame) -> DataFrame:
-    """Points, wins and season rank per season, driver name, team and nationality."""
-    totals = _points_and_wins(race_results, ["race_year", "driver_name", "team", "driver_nationality"])
-    return rank_scores_within(totals, ["race_year"], [("total_points", True), ("wins", True)], "rank")
+def driver_standings_rows(race_results: DataFrame, *versions: str) -> DataFrame:
+    """Points, wins and season rank per season, driver name, team and nationality; for each of the ``versions`` apart."""
+    totals = _points_and_wins(race_results, ["race_year", "driver_name", "team", "driver_nationality", *versions])
+    return rank_scores_within(totals, ["race_year", *versions], [("total_points", True), ("wins", True)], "rank")
 
 
 def constructor_standings_rows(race_results: DataFrame) -> DataFrame:

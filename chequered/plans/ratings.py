@@ -1,11 +1,14 @@
 """Drivers compared with each other over their whole careers.
 
-Both ratings compare every pair of drivers in a race without making pairs: a race is
-one row with an array of its entries, or a sum over them.
+The first two ratings compare every pair of drivers in a race without making pairs: a
+race is one row with an array of its entries, or a sum over them. The third tells
+drivers from their cars.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,8 +17,10 @@ from chequered.plans.model import RacingData
 FIRST_RATING = 1500.0
 # Rating points for a season of full success, and for all of a driver's races in it together.
 MOST_PER_RACE, MOST_PER_SEASON = 32.0, 700.0
-# Strengths are worked out to within this much.
+# Largest error left in any row of a system of equations.
 TOLERANCE = 1e-5
+# Races at the overall mean that each driver and car is given besides its own.
+AVERAGE_RACES = 10
 
 
 def driver_elo_ratings_by_season(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -62,39 +67,94 @@ def driver_elo_ratings_by_season(spark: SparkSession, landing_dir: str) -> DataF
     return ratings.select("driver_id", F.explode("seasons").alias("s")).select("driver_id", "s.*")
 
 
+def _solve(unknowns: DataFrame, with_product: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Solve a sparse symmetric linear system by conjugate gradients; returns the unknowns with their ``solution``.
+
+    unknowns: a row each, with a first ``solution``, its ``error`` (right side less
+    matrix times solution) and a positive ``weight`` close to the matrix's diagonal.
+    with_product adds ``product``, the matrix times the column ``step``.
+    """
+    kept = [c for c in unknowns.columns if c not in ("solution", "error")]
+    state = unknowns.withColumn("step", F.col("error") / F.col("weight")).checkpoint()
+    weighted = lambda a, b: F.sum(F.col(a) * F.col(b) / F.col("weight"))
+    while True:
+        state = with_product(state).checkpoint()
+        s = state.agg(F.max(F.abs("error")).alias("worst"), F.sum(F.col("step") * F.col("product")).alias("curve"),
+                      weighted("error", "error").alias("ee"), weighted("error", "product").alias("ep"),
+                      weighted("product", "product").alias("pp")).first()
+        if s["worst"] is None or s["worst"] <= TOLERANCE:
+            return state.select(*kept, "solution")
+        scale = s["ee"] / s["curve"]
+        follow = max(0.0, s["ee"] - 2 * scale * s["ep"] + scale ** 2 * s["pp"]) / s["ee"]
+        error = F.col("error") - scale * F.col("product")
+        state = state.select(*kept, (F.col("solution") + scale * F.col("step")).alias("solution"), error.alias("error"),
+                             (error / F.col("weight") + follow * F.col("step")).alias("step"))
+
+
 def driver_strength_win_totals(spark: SparkSession, landing_dir: str) -> DataFrame:
     """Every driver's strength from wins and losses against other drivers, adjusted for the strength of those.
 
-    The strengths solve one sparse linear system with a row a driver. It is solved by
-    conjugate gradients, whose products with the matrix are sums over races. Its rows
-    sum to 2, so no strength is further off than half the largest remaining error.
+    The strengths solve one sparse linear system with a row a driver, whose products
+    with the matrix are sums over races. Its rows sum to 2, so no strength is further
+    off than half the largest remaining error.
     """
     current = RacingData(spark, landing_dir).current_results.where("position IS NOT NULL")
     race, ahead = Window.partitionBy("race_id"), Window.partitionBy("race_id").orderBy("position")
     level = F.count(F.lit(1)).over(Window.partitionBy("race_id", "position")) - 1
     entries = current.select("race_id", "driver_id", (F.count(F.lit(1)).over(race) - 1).alias("others"),
                              (F.rank().over(ahead) - 1 + level / 2).alias("losses")).where("others > 0").persist()
-    n = F.col("wins") + F.col("losses")
     drivers = entries.groupBy("driver_id").agg(
         F.sum(F.col("others") - F.col("losses")).alias("wins"), F.sum("losses").alias("losses"), F.count(F.lit(1)).alias("races"))
+
+    def with_product(state: DataFrame) -> DataFrame:
+        sums = entries.select("race_id", "driver_id").join(state.select("driver_id", "step"), "driver_id").select(
+            "driver_id", F.sum("step").over(race).alias("of_race")).groupBy("driver_id").agg(F.sum("of_race").alias("others"))
+        product = (F.col("weight") + F.col("races")) * F.col("step") - F.col("others")
+        return state.join(sums, "driver_id").select(*state.columns, product.alias("product"))
+
     left = (F.col("wins") - F.col("losses")) / 2  # what is missing if all strengths are one half
-    state = drivers.select("*", F.lit(0.5).alias("strength"), left.alias("error"), (left / (2 + n)).alias("step")).checkpoint()
+    weight = 2 + F.col("wins") + F.col("losses")
     try:
-        while True:
-            sums = entries.select("race_id", "driver_id").join(state.select("driver_id", "step"), "driver_id").select(
-                "driver_id", F.sum("step").over(race).alias("of_race")).groupBy("driver_id").agg(F.sum("of_race").alias("others"))
-            product = (2 + n + F.col("races")) * F.col("step") - F.col("others")
-            state = state.join(sums, "driver_id").select(*state.columns, product.alias("product")).checkpoint()
-            weighted = lambda a, b: F.sum(F.col(a) * F.col(b) / (2 + n))
-            s = state.agg(F.max(F.abs("error")).alias("worst"), F.sum(F.col("step") * F.col("product")).alias("curve"),
-                          weighted("error", "error").alias("ee"), weighted("error", "product").alias("ep"),
-                          weighted("product", "product").alias("pp")).first()
-            if s["worst"] is None or s["worst"] <= TOLERANCE:
-                return state.select("driver_id", "strength", "wins", "losses")
-            scale = s["ee"] / s["curve"]
-            follow = max(0.0, s["ee"] - 2 * scale * s["ep"] + scale ** 2 * s["pp"]) / s["ee"]
-            error = F.col("error") - scale * F.col("product")
-            state = state.select("driver_id", "wins", "losses", "races", (F.col("strength") + scale * F.col("step")).alias("strength"),
-                                 error.alias("error"), (error / (2 + n) + follow * F.col("step")).alias("step"))
+        return _solve(drivers.select("*", weight.alias("weight"), F.lit(0.5).alias("solution"), left.alias("error")),
+                      with_product).select("driver_id", F.col("solution").alias("strength"), "wins", "losses")
     finally:
         entries.unpersist()
+
+
+def driver_versus_car(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """How much of each driver's mean score in the top ten is their own, and how much their cars'.
+
+    A car is one team in one season. Scores of drivers and cars explain each other,
+    and both are drawn to the overall mean by AVERAGE_RACES races, so that few races
+    say little. They solve one sparse linear system, whose products with the matrix
+    are sums over each driver's races in each car. Its rows exceed the sum of their
+    other entries by AVERAGE_RACES, which bounds what is left of the error.
+    """
+    finishes = RacingData(spark, landing_dir).scored_rows
+    driver = F.struct(F.lit(False).alias("car"), "driver_id", F.lit(0).alias("race_year"), F.lit("").alias("team_name"))
+    car = F.struct(F.lit(True).alias("car"), F.lit(0).cast("long").alias("driver_id"), "race_year", "team_name")
+    drives = finishes.groupBy("driver_id", "race_year", "team_name").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("calculated_points").alias("score")).select(
+        driver.alias("node"), car.alias("other"), "n", "score").persist()
+    try:
+        mean = drives.agg(F.sum("score") / F.sum("n")).first()[0]
+        links = drives.unionByName(drives.select(F.col("other").alias("node"), F.col("node").alias("other"), "n", "score"))
+        nodes = links.groupBy("node").agg(F.sum("n").alias("n"), F.sum("score").alias("score"))
+
+        def with_product(state: DataFrame) -> DataFrame:
+            steps = state.select(F.col("node").alias("other"), "step")
+            sums = links.join(steps, "other").groupBy("node").agg(F.sum(F.col("n") * F.col("step")).alias("others"))
+            return state.join(sums, "node").select(
+                *state.columns, (F.col("weight") * F.col("step") + F.col("others")).alias("product"))
+
+        # Solved for the distance from the mean.
+        apart = _solve(nodes.select("*", (F.col("n") + AVERAGE_RACES).alias("weight"), F.lit(0.0).alias("solution"),
+                                    (F.col("score") - F.col("n") * F.lit(mean)).alias("error")), with_product)
+        cars = drives.select("node", "other", F.col("n").alias("races")).join(
+            apart.select(F.col("node").alias("other"), F.col("solution").alias("of_car")), "other").groupBy("node").agg(
+            (F.sum(F.col("races") * F.col("of_car")) / F.sum("races")).alias("of_cars"))
+        return apart.join(cars, "node").select(
+            "node.driver_id", F.col("n").alias("scored_races"), (F.col("score") / F.col("n")).alias("mean_score"),
+            (mean + F.col("solution")).alias("driver_score"), (mean + F.col("of_cars")).alias("car_score")).checkpoint()
+    finally:
+        drives.unpersist()

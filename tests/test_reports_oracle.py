@@ -4,7 +4,8 @@ import os
 
 import pytest
 
-from chequered.plans import audits, careers, dominance, ingest, laps, pits, presentation, refresh
+from chequered.plans import (audits, careers, dominance, forecasts, ingest, laps, overtaking, pits, presentation,
+                             refresh)
 from chequered.plans.model import RacingData
 from compare import assert_same_rows
 
@@ -57,6 +58,8 @@ CASES = [
     ("title_deciders", careers.title_deciders, careers.TITLE_DECIDERS_SQL),
     ("stint_pace_trend", pits.stint_pace_trend, pits.STINT_PACE_TREND_SQL),
     ("feed_reconciliation", audits.feed_reconciliation, audits.FEED_RECONCILIATION_SQL),
+    ("overtakes", overtaking.overtakes, overtaking.OVERTAKES_SQL),
+    ("pre_race_form", forecasts.pre_race_form, forecasts.PRE_RACE_FORM_SQL),
     ("quarantine_bad_results", ingest.quarantine_bad_results, audits.QUARANTINE_BAD_RESULTS_SQL),
 ]
 
