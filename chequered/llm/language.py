@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.llm.batches import in_parts
 from chequered.llm.ngrams import inverse_frequency, ngram_counts, packed_counts, unit, unpacked_counts, weighted
+from chequered.llm.sampling import lowest_hashes
 
 DIMENSIONS = 2048
 SIZES = (1, 2, 3)
@@ -74,9 +75,8 @@ def learn_languages(docs: DataFrame, sample: int = SAMPLE_PER_LANGUAGE) -> Langu
     Without any that has a letter, the model knows no language.
     """
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL").where(F.col("text").rlike(r"\p{L}"))
-    lowest = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labelled.select("doc_id", "lang").withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= sample)
-    rows = labelled.join(F.broadcast(chosen.select("doc_id", "lang").distinct()), ["doc_id", "lang"]).select(
+    chosen = lowest_hashes(labelled.select("doc_id", "lang"), "lang", sample)
+    rows = labelled.join(F.broadcast(chosen.distinct()), ["doc_id", "lang"]).select(
         "lang", packed_counts(F.col("text"), _counts).alias("counts")).toPandas()
     if not len(rows):
         return LanguageModel([], np.zeros(0), np.zeros((0, 0)), np.zeros(0))

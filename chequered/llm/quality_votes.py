@@ -14,11 +14,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chequered.llm.batches import in_parts
 from chequered.llm.ngrams import inverse_frequency, ngram_counts, packed_counts, unit, unpacked_counts, weighted
+from chequered.llm.sampling import lowest_hashes
 from chequered.llm.words import word_hashes
 
 DIMENSIONS = 1024
@@ -62,8 +63,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_PER_L
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL").groupBy("doc_id").agg(
         F.max("quality").alias("quality"))
-    lowest = Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("n", F.row_number().over(lowest)).where(F.col("n") <= sample).drop("n")
+    chosen = lowest_hashes(known, "quality", sample)
     rows = docs.where("text IS NOT NULL").select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select(
         "quality", packed_counts(F.col("text"), _counts).alias("counts")).toPandas()
     if not len(rows):

@@ -13,6 +13,7 @@ from chequered.llm.licenses import NOTICES, scan_licenses
 from chequered.llm.line_rules import judge_documents
 from chequered.llm.main_text import extract_pages, main_text_of
 from chequered.llm.quality_votes import learn_quality, score_documents
+from chequered.llm.sampling import lowest_hashes
 from chequered.llm.sharding import assign_shards, rendezvous_shard
 
 
@@ -58,6 +59,16 @@ def test_sentences_with_a_boilerplate_phrase_and_a_short_last_line_stay(document
     assert row.clean_text.split("\n") == text.split("\n")[:2] + ["Yours truly"] and row.kept
 
 
+@pytest.mark.parametrize("limit", [1, 40, 5000])
+def test_sample_has_the_lowest_hashes_of_each_group(spark, limit):
+    rows = spark.range(3000).selectExpr("IF(id % 50 = 0, NULL, id % 2900) AS doc_id", "IF(id % 100 = 1, 'few', 'many') AS kind",
+                                        "xxhash64(IF(id % 50 = 0, NULL, id % 2900)) AS hash")
+    found, want = lowest_hashes(rows, "kind", limit).collect(), rows.collect()
+    for kind in ("few", "many"):
+        hashes = sorted(r.hash for r in want if r.kind == kind)
+        assert sorted(r.hash for r in found if r.kind == kind) == hashes[:limit]
+
+
 def test_learning_from_nothing(documents):
     docs = documents([(1, "Some text."), (2, None)])
     assert {(r.lang_pred, r.score) for r in detect_languages(docs, learn_languages(docs.where("false"))).collect()} == {("und", 0.0)}
