@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Hashes are counted by their first bits before any are ranked.
-COUNTED_BITS = 16
+COUNTED_BITS = 12
 
 
 def lowest_hashes(rows: DataFrame, group: str, limit: int) -> DataFrame:
