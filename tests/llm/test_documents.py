@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chequered.llm.language import UNKNOWN, detect_languages, learn_languages
-from chequered.llm.licenses import NOTICES, scan_licenses
+from chequered.llm.licenses import CONTAINMENT, NARROWER, NOTICES, TELLING, notice_blocks, scan_licenses
 from chequered.llm.line_rules import judge_documents
 from chequered.llm.main_text import extract_pages, main_text_of
 from chequered.llm.quality_votes import learn_quality, score_documents
@@ -97,6 +97,49 @@ def test_other_texts_with_the_words_of_a_notice(documents):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "", 2: "", 3: "gpl"}
 
 
+def _notice_blocks(text):
+    """Best block before each telling word, by trying every start."""
+    words, found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), set()
+    for label, notice in NOTICES:
+        all_words = re.findall(r"[a-z0-9]+", notice.lower())
+        own, reach, best = set(all_words), -(-len(all_words) * 10 // 8), {}
+        for start, word in enumerate(words):
+            block = words[start:start + reach]
+            if word in own and TELLING[label] in block and not set(block) & set(NARROWER.get(label, ())):
+                place = start + block.index(TELLING[label])
+                best[place] = max(best.get(place, (0, 0)), (len(own & set(block)), start))
+        found |= {(label, at, held / len(own)) for held, at in best.values() if held >= CONTAINMENT * len(own)}
+    return found
+
+
+def test_notice_blocks_equal_brute_force(documents):
+    draw, rows = random.Random(8), []
+    common = "the of to and this is license public under work software free terms a in gnu hereby apache commons".split()
+    for i in range(120):
+        words = []
+        for _ in range(draw.randrange(4)):
+            notice = re.sub(r"\W+", " ", draw.choice(NOTICES)[1]).split()
+            kept = [w if draw.random() > 0.12 else draw.choice(common) for w in notice]
+            words += [draw.choice(common) for _ in range(draw.randrange(60))] + kept
+        rows.append((i, "".join(w + draw.choice([" ", " ", ", ", "\n", "\r\n * "]) for w in words)))
+    rows.append((0, NOTICES[0][1]))  # another text with the first id
+    expected = {(i, *block) for i, text in rows for block in _notice_blocks(text)}
+    found = notice_blocks(documents(rows)).select("doc_id", "label", "at", "containment").collect()
+    assert {tuple(r) for r in found} == expected and len({e[1] for e in expected}) > 8
+
+
+def test_rows_with_one_id_and_long_lines_keep_their_own_notices(documents):
+    mpl = "This Source Code Form is subject to the terms of the Mozilla Public License"
+    apart = " ".join(word + " river stone walk green paper" for word in mpl.split())  # one long line without a notice
+    rows = scan_licenses(documents([(1, mpl), (1, "no licence here"), (2, apart), (3, f"{apart} {mpl}. {apart} {mpl}")])).collect()
+    assert sorted((r.doc_id, r.labels, len(r.notices)) for r in rows) == [(1, "", 0), (1, "mpl-2", 1), (2, "", 0), (3, "mpl-2", 2)]
+
+
+def test_each_notice_states_its_own_licence_only(documents):
+    rows = scan_licenses(documents([(i, notice) for i, (_, notice) in enumerate(NOTICES)])).collect()
+    assert {r.doc_id: r.labels for r in rows} == {i: label for i, (label, _) in enumerate(NOTICES)}
+
+
 def test_wrapped_licence_notices(documents):
     draw = random.Random(3)
     other = "\n".join(" ".join(draw.choice(["river", "stone", "walk", "green", "paper", "under", "the"]) for _ in range(12))
