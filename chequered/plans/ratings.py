@@ -1,15 +1,16 @@
 """Drivers compared with each other over their whole careers.
 
 The first two ratings compare every pair of drivers in a race without making pairs: a
-race is one row with an array of its entries, or a sum over them. The third tells
-drivers from their cars.
+race is one row with an array of its entries, or a sum over them. So does the third,
+which asks for the chance that one driver beats another. The last tells drivers from
+their cars.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chequered.plans.model import RacingData
@@ -19,6 +20,8 @@ FIRST_RATING = 1500.0
 MOST_PER_RACE, MOST_PER_SEASON = 32.0, 700.0
 # Largest error left in any row of a system of equations.
 TOLERANCE = 1e-5
+# Largest relative error of a strength that stands for chances.
+STRENGTH_TOLERANCE = 2e-4
 # Races at the overall mean that each driver and car is given besides its own.
 AVERAGE_RACES = 10
 
@@ -67,12 +70,13 @@ def driver_elo_ratings_by_season(spark: SparkSession, landing_dir: str) -> DataF
     return ratings.select("driver_id", F.explode("seasons").alias("s")).select("driver_id", "s.*")
 
 
-def _solve(unknowns: DataFrame, with_product: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _solve(unknowns: DataFrame, with_product: Callable[[DataFrame], DataFrame], tolerance: float = TOLERANCE) -> DataFrame:
     """Solve a sparse symmetric linear system by conjugate gradients; returns the unknowns with their ``solution``.
 
     unknowns: a row each, with a first ``solution``, its ``error`` (right side less
     matrix times solution) and a positive ``weight`` close to the matrix's diagonal.
-    with_product adds ``product``, the matrix times the column ``step``.
+    with_product adds ``product``, the matrix times the column ``step``. No error above
+    ``tolerance`` is left.
     """
     kept = [c for c in unknowns.columns if c not in ("solution", "error")]
     state = unknowns.withColumn("step", F.col("error") / F.col("weight")).checkpoint()
@@ -82,7 +86,7 @@ def _solve(unknowns: DataFrame, with_product: Callable[[DataFrame], DataFrame])
         s = state.agg(F.max(F.abs("error")).alias("worst"), F.sum(F.col("step") * F.col("product")).alias("curve"),
                       weighted("error", "error").alias("ee"), weighted("error", "product").alias("ep"),
                       weighted("product", "product").alias("pp")).first()
-        if s["worst"] is None or s["worst"] <= TOLERANCE:
+        if s["worst"] is None or s["worst"] <= tolerance:
             return state.select(*kept, "solution")
         scale = s["ee"] / s["curve"]
         follow = max(0.0, s["ee"] - 2 * scale * s["ep"] + scale ** 2 * s["pp"]) / s["ee"]
@@ -121,6 +125,63 @@ def driver_strength_win_totals(spark: SparkSession, landing_dir: str) -> DataFra
         entries.unpersist()
 
 
+def driver_strength_pairwise(spark: SparkSession, landing_dir: str) -> DataFrame:
+    """Every driver's strength s, such that one driver finishes ahead of another with chance s / (s + other s).
+
+    All finishing orders count, a dead heat as half a win for each. A won and a lost
+    game against a driver of strength 1 keep the strengths of the unbeaten finite. The most
+    likely logarithms are found by Newton steps. Each solves a sparse linear system
+    with a row a driver, whose products with the matrix are worked out race by race.
+    """
+    current = RacingData(spark, landing_dir).current_results.where("position IS NOT NULL")
+    others = F.count(F.lit(1)).over(Window.partitionBy("race_id")) - 1
+    entries = current.select("race_id", "driver_id", "position", others.alias("others")).where("others > 0").persist()
+
+    def over_opponents(state: DataFrame, **terms: Callable[[Column, Column], Column]) -> DataFrame:
+        """driver_id, and the sum of each term over all opponents in all races; a driver's term with themselves is added too."""
+        fields = entries.select("race_id", "driver_id", "position").join(state, "driver_id").groupBy("race_id").agg(
+            F.collect_list(F.struct("driver_id", "position", *(c for c in state.columns if c != "driver_id"))).alias("field"))
+        total = lambda one, term: F.aggregate("field", F.lit(0.0), lambda so_far, other: so_far + term(one, other))
+        sums = fields.select(F.explode(F.transform("field", lambda one: F.struct(
+            one["driver_id"].alias("driver_id"), *(total(one, term).alias(name) for name, term in terms.items())))).alias("e"))
+        return sums.select("e.*").groupBy("driver_id").agg(*(F.sum(name).alias(name) for name in terms))
+
+    def chance(one: Column, other: Column) -> Column:
+        return 1 / (1 + F.exp(other["log_strength"] - one["log_strength"]))
+
+    def surplus(one: Column, other: Column) -> Column:
+        won = F.when(one["position"] < other["position"], 1.0).when(one["position"] == other["position"], 0.5).otherwise(0.0)
+        return won - chance(one, other)
+
+    doubt = lambda one, other: chance(one, other) * chance(other, one)
+
+    def with_product(state: DataFrame) -> DataFrame:
+        sums = over_opponents(state.select("driver_id", "log_strength", "step"),
+                              apart=lambda one, other: doubt(one, other) * (one["step"] - other["step"]))
+        return state.join(sums, "driver_id").select(
+            *state.columns, (F.col("apart") + F.col("slack") * F.col("step")).alias("product"))
+
+    own = 1 / (1 + F.exp(-F.col("log_strength")))  # chance against strength 1
+    try:
+        state = entries.groupBy("driver_id").agg(F.sum("others").alias("games")).withColumn("log_strength", F.lit(0.0))
+        while True:
+            sums = over_opponents(state.select("driver_id", "log_strength"), surplus=surplus, doubt=doubt)
+            slack = 2 * own * (1 - own)
+            unknowns = state.join(sums, "driver_id").select(
+                *state.columns, slack.alias("slack"), (F.col("doubt") + slack).alias("weight"), F.lit(0.0).alias("solution"),
+                (F.col("surplus") + 1 - 2 * own).alias("error")).checkpoint()
+            # Each row of the matrix exceeds the sum of its other entries by its slack, which bounds the way still to go.
+            left = unknowns.agg(F.max(F.abs("error") / F.col("slack")).alias("way"), F.max(F.abs("error")).alias("error")).first()
+            if left["way"] is None or left["way"] <= STRENGTH_TOLERANCE:
+                return unknowns.select("driver_id", F.exp("log_strength").alias("strength"), "games")
+            steps = _solve(unknowns, with_product, left["error"] / 20)
+            longest = steps.agg(F.max(F.abs("solution"))).first()[0]
+            share = min(1.0, 2 / longest)  # chances change too much for one step beyond that
+            state = steps.select("driver_id", "games", (F.col("log_strength") + share * F.col("solution")).alias("log_strength"))
+    finally:
+        entries.unpersist()
+
+
 def driver_versus_car(spark: SparkSession, landing_dir: str) -> DataFrame:
     """How much of each driver's mean score in the top ten is their own, and how much their cars'.
 

@@ -45,6 +45,39 @@ def test_strengths_solve_the_system(spark, feeds, finishes):
     assert np.allclose([found[d] for d in drivers], np.linalg.solve(matrix, wanted), atol=1e-5)
 
 
+def _most_likely_strengths(fields):
+    """Strengths at which wins, one more than counted, equal the expected ones, found by repeating that balance."""
+    drivers = sorted({d for field in fields if len(field) > 1 for d in field})
+    at, games, wins = {d: i for i, d in enumerate(drivers)}, np.zeros((len(drivers),) * 2), np.ones(len(drivers))
+    for a, b, field in ((a, b, field) for field in fields for a in field for b in field if a != b):
+        games[at[a], at[b]] += 1
+        wins[at[a]] += (field[a] < field[b]) + 0.5 * (field[a] == field[b])
+    s = np.ones(len(drivers))
+    for _ in range(200_000):
+        new = wins / ((games / (s[:, None] + s)).sum(1) + 2 / (s + 1))
+        if np.abs(new / s - 1).max() < 1e-10:
+            break
+        s = new
+    return {d: (s[i], games[i].sum()) for d, i in at.items()}
+
+
+def test_pairwise_strengths_are_the_most_likely_ones(spark, feeds, finishes):
+    want = _most_likely_strengths([field for _, _, field in finishes])
+    found = {r.driver_id: (r.strength, r.games) for r in ratings.driver_strength_pairwise(spark, feeds).collect()}
+    assert found.keys() == want.keys() and all(np.allclose(found[d], want[d], rtol=5e-4) for d in want)
+
+
+def test_pairwise_strengths_after_one_race_and_after_none(spark, scratch_dir, feeds, finishes):
+    raw = spark.read.parquet(f"{feeds}/results.parquet")
+    race = raw.where("position RLIKE '^[0-9]+$'").groupBy("raceId").count().orderBy(F.desc("count"), "raceId").first()[0]
+    raw.where(F.col("raceId") == race).write.parquet(f"{scratch_dir}/results.parquet")
+    want = _most_likely_strengths([field for _, found, field in finishes if found == race])  # its winner is unbeaten
+    found = {r.driver_id: (r.strength, r.games) for r in ratings.driver_strength_pairwise(spark, scratch_dir).collect()}
+    assert found.keys() == want.keys() and all(np.allclose(found[d], want[d], rtol=5e-4) for d in want)
+    raw.where("false").write.parquet(f"{scratch_dir}/none/results.parquet")
+    assert ratings.driver_strength_pairwise(spark, f"{scratch_dir}/none").count() == 0
+
+
 def test_season_ratings_follow_the_formula(spark, feeds, finishes):
     rating, want = defaultdict(lambda: 1500.0), {}
     for year in sorted({y for y, _, _ in finishes if y}):
