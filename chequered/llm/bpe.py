@@ -33,7 +33,7 @@ REMEMBERED_PIECES = 350_000
 # Characters up to which pieces are encoded together and remembered; a longer piece has a queue of its own.
 SHORT_PIECE = 64
 # Characters of text encoded at once.
-BATCH_CHARS = 4_000_000
+BATCH_CHARS = 2_000_000
 
 
 def load_ranks(folder: str | None = None, name: str = RANKS_FILE) -> dict[bytes, int]:
@@ -189,12 +189,11 @@ class Encoder:
         self.tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             self.tokens[rank] = token
-        self.numbers = list(range(len(self.tokens)))  # one object for each id, shared by all lists
         self.pieces = regex.compile(pattern).findall
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, bytes] = {}  # ids as 32-bit numbers, which take far less room than lists
 
-    def encode_all(self, texts: list[str]) -> Iterator[list[int]]:
-        """Token ids of each text."""
+    def encode_all(self, texts: list[str]) -> Iterator[np.ndarray]:
+        """Token ids of each text, as 32-bit numbers."""
         cut = list(map(self.pieces, texts))
         if len(self.known) > REMEMBERED_PIECES:
             self.known = {}
@@ -203,15 +202,15 @@ class Encoder:
         short = [piece for piece in new if len(piece) <= SHORT_PIECE]
         if short:
             ids, counts = encode_pieces([piece.encode() for piece in short], self.table)
-            ids = list(map(self.numbers.__getitem__, ids.tolist()))
+            ids = ids.astype(np.int32).tobytes()
             end = 0
-            for piece, count in zip(short, counts.tolist()):
-                known[piece] = ids[end:end + count]
-                end += count
+            for piece, size in zip(short, (4 * counts).tolist()):
+                known[piece] = ids[end:end + size]
+                end += size
         long = [piece for piece in new if len(piece) > SHORT_PIECE]
-        known.update((piece, encode_piece(piece.encode(), self.ranks)) for piece in long)
+        known.update((piece, np.array(encode_piece(piece.encode(), self.ranks), np.int32).tobytes()) for piece in long)
         for pieces in cut:
-            yield list(chain.from_iterable(map(known.__getitem__, pieces)))
+            yield np.frombuffer(b"".join(map(known.__getitem__, pieces)), np.int32)
         for piece in long:
             del known[piece]
 
@@ -236,7 +235,7 @@ class _SharedRanks:
         self.id = hash(frozenset(ranks.items()))
 
 
-def _encoded(encoder: Encoder, texts: pd.Series) -> Iterator[list[int]]:
+def _encoded(encoder: Encoder, texts: pd.Series) -> Iterator[np.ndarray]:
     part, held = [], 0
     for text in texts:
         part.append(text or "")
@@ -254,7 +253,7 @@ def token_ids(spark: SparkSession, ranks: dict[bytes, int], text: Column) -> Col
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoder = _encoder(shared)
         for texts in batches:
-            yield pd.Series([np.array(ids, np.int32) for ids in _encoded(encoder, texts)], dtype=object)
+            yield pd.Series(list(_encoded(encoder, texts)), dtype=object)
 
     return F.pandas_udf(encode, "array<int>")(text)
 
@@ -269,10 +268,10 @@ def round_trip_digests(spark: SparkSession, ranks: dict[bytes, int], text: Colum
 
     def digest(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         encoder = _encoder(shared)
-        decimal = list(map(str, encoder.numbers))
+        decimal = list(map(str, range(len(encoder.tokens))))
         for texts in batches:
             rows = [(len(ids), sha256(",".join(map(decimal.__getitem__, ids)).encode()).hexdigest(),
-                     sha256(encoder.decode(ids)).hexdigest()) for ids in _encoded(encoder, texts)]
+                     sha256(encoder.decode(ids)).hexdigest()) for ids in map(np.ndarray.tolist, _encoded(encoder, texts))]
             yield pd.DataFrame(rows, columns=["n_tokens", "ids_sha256", "decoded_sha256"])
 
     return F.pandas_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(text)

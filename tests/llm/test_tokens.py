@@ -28,7 +28,7 @@ def test_ids_equal_those_of_tiktoken(ranks, reference):
     texts = ["".join(draw.choice(signs) for _ in range(draw.randint(0, 60))) for _ in range(1500)]
     texts += ["", "a" * 5000, "ab" * 3000 + "a", "<|endoftext|>", "thn" * 21 + "t", "thn" * 22]
     encoder = Encoder(ranks)
-    found = list(encoder.encode_all(texts))
+    found = [ids.tolist() for ids in encoder.encode_all(texts)]
     assert found == [reference.encode_ordinary(text) for text in texts]
     assert [encoder.decode(ids).decode() for ids in found] == texts
 
