@@ -339,3 +339,18 @@ def test_inferred_types_of_results_drops(spark, raw_root):
     types = {(r.file_date, r.column_name): r.inferred_type for r in ingest.infer_results_types(spark, raw_root).collect()}
     assert types[A, "position"] == "string" and types[A, "points"] == "double" and types[C, "resultId"] == "bigint"
     assert {day for day, _ in types} == {A, B, C}
+
+
+def test_drops_loaded_together_equal_one_after_the_other(spark, raw_root, scratch_dir, monkeypatch):
+    one, all_at_once = Warehouse(f"{scratch_dir}/one"), Warehouse(f"{scratch_dir}/all")
+    counts = [tuple(r) for date in (A, B, C) for r in ingest.ingest_batch(spark, raw_root, date, one).collect()]
+    written, upsert = [], ingest.upsert_rows
+    monkeypatch.setattr(ingest, "upsert_rows", lambda *args, **kwargs: (written.append(args[2]), upsert(*args, **kwargs)))
+    assert [tuple(r) for r in ingest.ingest_batches(spark, raw_root, [C, A, B], all_at_once).collect()] == counts
+    assert len(written) == len(set(written)) == 4
+    for table in PROCESSED_TABLES:
+        rows = [sorted(map(str, ingest.read_processed(spark, wh, table).drop("ingestion_date").collect()))
+                for wh in (one, all_at_once)]
+        assert rows[0] == rows[1]
+    ingest.load_feed_history(spark, raw_root, "lap_times", all_at_once)
+    assert len(written) == 5
