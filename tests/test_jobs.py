@@ -354,3 +354,21 @@ def test_drops_loaded_together_equal_one_after_the_other(spark, raw_root, scratc
         assert rows[0] == rows[1]
     ingest.load_feed_history(spark, raw_root, "lap_times", all_at_once)
     assert len(written) == 5
+
+
+def test_scores_of_batches_applied_together_equal_one_after_the_other(spark, landing, scratch_dir):
+    """Pairs that qualify again after a removal, that are corrected twice, and that end without a score."""
+    days = ["2021-05-02", "2021-05-09", "2021-05-16", "2021-05-23"]
+    places = {1: ["1", "12", "3", "4"], 2: ["2", "5", "6", "7"], 3: ["3", "4", "\\N", "15"], 4: ["15", "4", "15", "9"]}
+    rows = [_result_row(day, driver, 12, driver, 1, place[i], 1.0) for driver, place in places.items()
+            for i, day in enumerate(days)]
+    m = RacingData(spark, landing)
+    raw = spark.createDataFrame(rows).select(*(F.col(f.name).cast(f.dataType) for f in m.raw.results().schema))
+    one, together = Warehouse(f"{scratch_dir}/one"), Warehouse(f"{scratch_dir}/together")
+    for _, changed in refresh.changes_by_batch(spark, raw, one, "scores"):
+        refresh.upsert_scores(spark, changed, refresh.dimensions(m), one)
+    _, changes = refresh.new_changes(spark, raw, together, "scores")
+    for _ in range(2):
+        refresh.upsert_score_history(spark, changes, refresh.dimensions(m), together)
+        assert _scores(spark, together) == _scores(spark, one)
+    assert [(r[1], r[2], r[-1]) for r in _scores(spark, one)] == [(1, 4, True), (2, 7, True), (4, 9, False)]
