@@ -22,7 +22,7 @@ def feeds(data_root):
 
 def _season(spark, folder, scores):
     """A made-up season: ``scores`` has one {driver: points} per race."""
-    races = [(i + 1, 2001, f"2001-03-{i + 1:02d}") for i in range(len(scores))]
+    races = [(i + 1, 2001, f"2001-03-{i + 1:04d}") for i in range(len(scores))]
     spark.createDataFrame(races, "raceId long, year int, date string").write.parquet(f"{folder}/races.parquet")
     rows = [(10 * i + d, i + 1, d, p) for i, race in enumerate(scores) for d, p in race.items()]
     spark.createDataFrame(rows, "resultId long, raceId long, driverId long, points double").write.parquet(
@@ -51,6 +51,21 @@ def test_title_odds_equal_every_possible_ending(spark, scratch_dir):
     assert all(np.isclose(found[d][1], wins[d] / n) for d in drivers)
 
 
+def test_endings_of_a_long_season():
+    """Two results that differ by one point: the sum of many races is binomial."""
+    races = 200_000
+    exactly, at_most = forecasts._endings(7, np.array([3, 4]), races, 7 + 3 * races + races // 2, 7 + 4 * races)
+    assert np.isclose(exactly[0], 1 / np.sqrt(np.pi * races / 2), rtol=1e-4) and np.isclose(at_most[0], 0.5 + exactly[0] / 2)
+    assert np.isclose(at_most[-1], 1) and exactly[-1] < 1e-12
+
+
+def test_title_odds_when_one_driver_is_out_of_reach(spark, scratch_dir):
+    """Made-up season: two drivers win all but one race each, and the third can hardly ever catch them."""
+    scores = [{1: 0.0 if i == 0 else 20.0, 2: 0.0 if i == 1 else 20.0, 3: 10.0} for i in range(2400)]
+    odds = {r.driver_id: r.win_chance for r in forecasts.title_odds(spark, _season(spark, scratch_dir, scores)).collect()}
+    assert np.isclose(odds[1], odds[2]) and 0.5 < odds[1] < 0.8 and odds[3] == 0
+
+
 def test_drivers_and_cars_solve_the_system(spark, feeds):
     rows = RacingData(spark, feeds).scored_rows.select("driver_id", "race_year", "team_name", "calculated_points").collect()
     nodes = {node: i for i, node in enumerate(dict.fromkeys(k for r in rows for k in (r[0], r[1:3])))}
