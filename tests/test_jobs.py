@@ -372,3 +372,11 @@ def test_scores_of_batches_applied_together_equal_one_after_the_other(spark, lan
         refresh.upsert_score_history(spark, changes, refresh.dimensions(m), together)
         assert _scores(spark, together) == _scores(spark, one)
     assert [(r[1], r[2], r[-1]) for r in _scores(spark, one)] == [(1, 4, True), (2, 7, True), (4, 9, False)]
+
+
+def test_more_laps_are_clustered_in_more_parts(spark, landing, monkeypatch):
+    laps = spark.read.parquet(f"{landing}/lap_times.parquet")
+    few = processed.stored_lap_times(laps).drop("ingestion_date")
+    monkeypatch.setattr(processed, "LAPS_IN_A_TASK", 0.25)
+    many = processed.stored_lap_times(laps).drop("ingestion_date")
+    assert many.rdd.getNumPartitions() == 4 * laps.count() and sorted(many.collect()) == sorted(few.collect())
