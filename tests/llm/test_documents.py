@@ -97,6 +97,12 @@ def test_other_texts_with_the_words_of_a_notice(documents):
     assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "", 2: "", 3: "gpl"}
 
 
+def test_notice_before_the_name_of_a_narrower_licence(documents):
+    by = "This work is licensed under a Creative Commons Attribution 4.0 International License"
+    docs = documents([(1, f"{by}. NoDerivatives is another one."), (2, by.replace("Attribution", "Attribution-ShareAlike"))])
+    assert {r.doc_id: r.labels for r in scan_licenses(docs).collect()} == {1: "cc-by", 2: "cc-by-sa"}
+
+
 def _notice_blocks(text):
     """Best block before each telling word, by trying every start."""
     words, found = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower()), set()
@@ -105,7 +111,8 @@ def _notice_blocks(text):
         own, reach, best = set(all_words), -(-len(all_words) * 10 // 8), {}
         for start, word in enumerate(words):
             block = words[start:start + reach]
-            if word in own and TELLING[label] in block and not set(block) & set(NARROWER.get(label, ())):
+            block = block[:min((block.index(w) for w in NARROWER.get(label, ()) if w in block), default=reach)]
+            if word in own and TELLING[label] in block:
                 place = start + block.index(TELLING[label])
                 best[place] = max(best.get(place, (0, 0)), (len(own & set(block)), start))
         found |= {(label, at, held / len(own)) for held, at in best.values() if held >= CONTAINMENT * len(own)}
