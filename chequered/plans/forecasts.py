@@ -32,34 +32,35 @@ def pre_race_form(spark: SparkSession, landing_dir: str) -> DataFrame:
     entries = RacingData(spark, landing_dir).results_with_races.select(
         "race_id", "driver_id", "constructor_id", "race_year", "circuit_id", "race_date_text", "position",
         F.coalesce("points", F.lit(0.0)).alias("points"))
-    own, season = ["driver_id"], ["driver_id", "race_year"]
-    circuit, team = ["driver_id", "circuit_id"], ["constructor_id", "race_year"]
-
-    def day(keys: list[str]) -> Column:
-        """Number of the race day within the group, so that a window can end the day before."""
-        return F.dense_rank().over(Window.partitionBy(*keys).orderBy("race_date_text"))
-
-    def earlier(keys: list[str], number: str, days: int | None = None):
-        start = Window.unboundedPreceding if days is None else -days
-        return Window.partitionBy(*keys).orderBy(number).rangeBetween(start, -1)
-
-    # The rows of a driver serve three groupings; only those of a team are shuffled again.
-    numbered = entries.withColumns({"own_day": day(own), "season_day": day(season), "circuit_day": day(circuit)})
+    date = "race_date_text"
+
+    def add_before(rows: DataFrame, keys: list[str], of_day: list[Column], before: dict[str, Column], days: int | None = None) -> DataFrame:
+        """Join what ``before`` makes of the group's earlier race days; each day is first summed up to one row."""
+        earlier = Window.partitionBy(*keys).orderBy(date).rowsBetween(Window.unboundedPreceding if days is None else -days, -1)
+        known = entries.groupBy(*keys, date).agg(*of_day).select(
+            *(F.col(key).alias(f"_{key}") for key in [*keys, date]), *(c.over(earlier).alias(name) for name, c in before.items()))
+        same = F.lit(True)
+        for key in [*keys, date]:
+            same &= F.col(key).eqNullSafe(F.col(f"_{key}"))
+        return rows.join(known, same).drop(*(f"_{key}" for key in [*keys, date]))
+
+    latest = lambda results: F.slice(F.sort_array(results, asc=False), 1, RECENT_RACES)
+    starts, points = F.count(F.lit(1)).alias("n"), F.sum("points").alias("day_points")
+    rows = add_before(entries, ["driver_id"], [starts, F.count(F.when(F.col("position") == 1, 1)).alias("won")],
+                      {"starts": F.sum("n"), "wins": F.sum("won")})
     # So many earlier race days hold at least as many results.
-    recent = F.slice(F.sort_array(F.collect_list(F.struct("race_date_text", "race_id", "points")).over(
-        earlier(own, "own_day", RECENT_RACES)), asc=False), 1, RECENT_RACES)["points"]
-    total = lambda keys, number: F.coalesce(F.sum("points").over(earlier(keys, number)), F.lit(0.0))
-    known = numbered.withColumns({
-        "starts": F.count(F.lit(1)).over(earlier(own, "own_day")),
-        "wins": F.count(F.when(F.col("position") == 1, 1)).over(earlier(own, "own_day")),
-        "recent": recent,
-        "season_points": total(season, "season_day"),
-        "circuit_starts": F.count(F.lit(1)).over(earlier(circuit, "circuit_day")),
-        "circuit_best": F.min("position").over(earlier(circuit, "circuit_day"))})
+    rows = add_before(rows, ["driver_id"], [latest(F.collect_list(F.struct(date, "race_id", "points"))).alias("results")],
+                      {"recent": F.collect_list("results")}, RECENT_RACES)
+    rows = add_before(rows, ["driver_id", "race_year"], [points], {"season_points": F.sum("day_points")})
+    rows = add_before(rows, ["constructor_id", "race_year"], [points], {"team_season_points": F.sum("day_points")})
+    rows = add_before(rows, ["driver_id", "circuit_id"], [starts, F.min("position").alias("best")],
+                      {"circuit_starts": F.sum("n"), "circuit_best": F.min("best")})
+    rows = rows.withColumn("recent", latest(F.flatten("recent"))["points"])
     mean = F.when(F.size("recent") > 0, F.aggregate("recent", F.lit(0.0), lambda a, p: a + p) / F.size("recent"))
-    return known.withColumn("team_day", day(team)).select(
-        "race_id", "driver_id", "race_year", "starts", "wins", mean.alias("recent_points"), "season_points",
-        total(team, "team_day").alias("team_season_points"), "circuit_starts", "circuit_best")
+    or_none = lambda name, none: F.coalesce(name, F.lit(none)).alias(name)
+    return rows.select(
+        "race_id", "driver_id", "race_year", or_none("starts", 0), or_none("wins", 0), mean.alias("recent_points"),
+        or_none("season_points", 0.0), or_none("team_season_points", 0.0), or_none("circuit_starts", 0), "circuit_best")
 
 
 # ---------------------------------------------------------------- chances of the title at half-time
