@@ -380,3 +380,11 @@ def test_more_laps_are_clustered_in_more_parts(spark, landing, monkeypatch):
     monkeypatch.setattr(processed, "LAPS_IN_A_TASK", 0.25)
     many = processed.stored_lap_times(laps).drop("ingestion_date")
     assert many.rdd.getNumPartitions() == 4 * laps.count() and sorted(many.collect()) == sorted(few.collect())
+
+
+def test_laps_are_cleaned_and_checked_with_one_shuffle(spark, landing):
+    laps = processed.lap_times_batch(spark.read.parquet(f"{landing}/lap_times.parquet"))
+    keys = list(processed.LAP_TIMES_KEY)
+    checked = laps.groupBy(*keys, "file_date").count().groupBy(*keys).count()
+    checked.collect()
+    assert checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
