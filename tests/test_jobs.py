@@ -388,3 +388,10 @@ def test_laps_are_cleaned_and_checked_with_one_shuffle(spark, landing):
     checked = laps.groupBy(*keys, "file_date").count().groupBy(*keys).count()
     checked.collect()
     assert checked._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_streamed_rows_are_merged_with_one_shuffle(spark):
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 5, "b"), (2, 5, "a")], "race_id INT, lap INT, file_date STRING")
+    merged = feeds.latest_by_bucket(rows.withColumn("race_bucket", F.col("race_id")), ["race_id", "lap"])
+    assert sorted(tuple(r)[:3] for r in merged.collect()) == [(1, 5, "b"), (2, 5, "a")]
+    assert merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
