@@ -395,3 +395,8 @@ def test_streamed_rows_are_merged_with_one_shuffle(spark):
     merged = feeds.latest_by_bucket(rows.withColumn("race_bucket", F.col("race_id")), ["race_id", "lap"])
     assert sorted(tuple(r)[:3] for r in merged.collect()) == [(1, 5, "b"), (2, 5, "a")]
     assert merged._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hashpartitioning") == 1
+
+
+def test_parts_of_laps_are_not_merged_into_larger_ones(spark, landing):
+    laps = processed.stored_lap_times(spark.read.parquet(f"{landing}/lap_times.parquet"))
+    assert laps.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
