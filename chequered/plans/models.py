@@ -123,7 +123,7 @@ def driver_style_clusters(spark: SparkSession, landing_dir: str) -> DataFrame:
         F.avg("_pace").alias("relative_pace"),
         F.coalesce(F.avg("_spread"), F.lit(0.0)).alias("lap_spread"),
         F.avg(F.coalesce(F.col("_stops"), F.lit(0))).alias("stops_per_race"),
-        F.coalesce(F.avg("_stop_ms"), F.lit(0.0)).alias("mean_stop_ms"))
+        F.coalesce(F.avg("_stop_ms"), F.lit(0.0)).alias("mean_stop_ms")).checkpoint()  # each step below reads it again
     cols = ["relative_pace", "lap_spread", "stops_per_race", "mean_stop_ms"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="raw_features"),

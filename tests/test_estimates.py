@@ -77,3 +77,8 @@ def test_styles_cover_every_driver_with_a_timed_lap(spark, feeds):
     drivers = duck("SELECT count(DISTINCT driverId) AS n FROM lap_times WHERE milliseconds IS NOT NULL", feeds)["n"][0]
     assert rows.count() == drivers == rows.select("driver_id").distinct().count()
     assert 1 < rows.agg(F.count_distinct("cluster")).first()[0] <= models.STYLE_CLUSTERS
+
+
+def test_styles_are_learnt_without_reading_the_laps_again(spark, feeds):
+    plan = models.driver_style_clusters(spark, feeds)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lap_times" not in plan and "Aggregate" not in plan
