@@ -101,3 +101,19 @@ def test_late_drop_is_set_aside(spark, scratch_dir, files):
     _drop(spark, scratch_dir, "2025-01-13", [(99, 9, 9)])
     rows = stream_results_watermark(spark, scratch_dir, wh).collect()
     assert {r.result_id for r in rows if r.late} == {99} and len(rows) == 41
+
+
+def test_source_whose_keys_are_all_removed_is_worked_out_once(spark, scratch_dir):
+    path, worked_out = f"{scratch_dir}/t", spark.sparkContext.accumulator(0)
+    bucket = (F.col("id") % 2).cast("int")
+    tables.upsert_rows(spark, spark.range(6).withColumn("v", F.lit(0)), path, ["id"], "b", bucket)
+
+    def counted(parts):
+        for part in parts:
+            worked_out.add(len(part))
+            yield part.assign(v=1)
+
+    source = spark.range(2, 4).mapInPandas(counted, "id long, v int")
+    tables.upsert_rows(spark, source, path, ["id"], "b", bucket, check=False, removed_keys=spark.range(2, 5), all_removed=True)
+    assert sorted((r.id, r.v) for r in spark.read.parquet(path).collect()) == [(0, 0), (1, 0), (2, 1), (3, 1), (5, 0)]
+    assert worked_out.value == 2
