@@ -400,3 +400,9 @@ def test_streamed_rows_are_merged_with_one_shuffle(spark):
 def test_parts_of_laps_are_not_merged_into_larger_ones(spark, landing):
     laps = processed.stored_lap_times(spark.read.parquet(f"{landing}/lap_times.parquet"))
     assert laps.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_more_buckets_are_merged_in_more_tasks(spark):
+    rows = spark.range(60).select(F.col("id").alias("race_bucket"), F.col("id").alias("race_id"), F.lit("a").alias("file_date"))
+    merged = feeds.latest_by_bucket(rows, ["race_id"], buckets=60)
+    assert merged.count() == 60 and merged.rdd.getNumPartitions() == 60 * feeds.TASKS_PER_BUCKET
