@@ -8,6 +8,8 @@ is forced on a side whose size is not bounded.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,10 +22,11 @@ SCORED_COLUMNS = ["race_year", "team_name", "driver_id", "driver_name", "race_id
 
 
 def race_results_rows(current: DataFrame, races: DataFrame, circuits: DataFrame, drivers: DataFrame,
-                      constructors: DataFrame, at=None) -> DataFrame:
+                      constructors: DataFrame, at=None, kept: Sequence[str] = ()) -> DataFrame:
     """One wide row per current result with race, circuit country, driver and team.
 
     Inner joins: a result whose race, circuit, driver or team is unknown drops out.
+    ``kept`` names further columns of the results that stay, at the end.
     """
     r = races.select("race_id", "race_year", F.col("name").alias("race_name"),
                      race_date("race_timestamp").alias("race_date"), "circuit_id")
@@ -33,12 +36,12 @@ def race_results_rows(current: DataFrame, races: DataFrame, circuits: DataFrame,
     t = constructors.select("constructor_id", F.col("name").alias("team"))
     res = current.select("race_id", "driver_id", "constructor_id", "fastest_lap", "grid", "points",
                          F.col("time").alias("race_time"), "position",
-                         F.col("file_date").alias("result_file_date"))
+                         F.col("file_date").alias("result_file_date"), *kept)
     joined = (res.join(r, "race_id").join(c, "circuit_id").join(d, "driver_id").join(t, "constructor_id"))
     return joined.select("race_id", "driver_id", "driver_name", "driver_nationality", "driver_number",
                          "fastest_lap", "grid", "points", "race_time", "race_year", "race_date", "race_name",
                          "circuit_location", "team", "position", "result_file_date",
-                         load_time(at).alias("created_date"))
+                         load_time(at).alias("created_date"), *kept)
 
 
 def scored_finishes(rows: DataFrame, races: DataFrame, drivers: DataFrame, constructors: DataFrame) -> DataFrame:

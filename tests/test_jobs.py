@@ -237,6 +237,24 @@ def test_change_feed_rebuilds_the_wide_results(spark, landing, scratch_dir):
         change_feed.check_against_rebuild(rows, rows.where("id > 0"))
 
 
+def test_change_feed_takes_drops_together_and_goes_on_after_a_stop(spark, landing, scratch_dir, monkeypatch):
+    """Stopped once its only upsert is done: the changes of all three drops are still in the feed."""
+    upsert = refresh.upsert_race_results
+
+    def stop_after(*args):
+        upsert(*args)
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(RuntimeError, match="stopped"):
+        patched.setattr(refresh, "upsert_race_results", stop_after)
+        change_feed.incremental_race_results(spark, landing, scratch_dir)
+    want = {(r.race_id, r.driver_id): r.position for r in RacingData(spark, landing).race_results.collect()}
+    stored = spark.read.parquet(Warehouse(scratch_dir).presentation("race_results")).collect()
+    assert {(r.race_id, r.driver_id): r.position for r in stored} == want
+    assert change_feed.incremental_race_results(spark, landing, scratch_dir).groupBy("change").count().collect() == [
+        ("inserted", 10), ("updated", 2)]
+
+
 def test_lap_stream_restarts_and_equals_batch_load(spark, landing, raw_root, scratch_dir):
     wh = Warehouse(scratch_dir)
     streamed = feeds.stream_lap_times_upsert(spark, raw_root, wh)
