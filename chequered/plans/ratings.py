@@ -9,6 +9,7 @@ their cars.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -24,6 +25,17 @@ TOLERANCE = 1e-5
 STRENGTH_TOLERANCE = 2e-4
 # Races at the overall mean that each driver and car is given besides its own.
 AVERAGE_RACES = 10
+# Rows of a table that is read once a step of a solution which one task takes.
+ROWS_IN_A_TASK = 200_000
+
+
+def _kept(rows: DataFrame, at_most: int, key: str) -> DataFrame:
+    """Rows kept for many passes, clustered by ``key`` in as many parts as ``at_most`` rows need.
+
+    Each pass starts a task a part, so that many small parts would take longer than the work in them.
+    """
+    parts = max(ceil(at_most / ROWS_IN_A_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    return rows.repartition(parts, key).persist()
 
 
 def driver_elo_ratings_by_season(spark: SparkSession, landing_dir: str) -> DataFrame:
@@ -191,12 +203,13 @@ def driver_versus_car(spark: SparkSession, landing_dir: str) -> DataFrame:
     are sums over each driver's races in each car. Its rows exceed the sum of their
     other entries by AVERAGE_RACES, which bounds what is left of the error.
     """
-    finishes = RacingData(spark, landing_dir).scored_rows
+    m = RacingData(spark, landing_dir)
     driver = F.struct(F.lit(False).alias("car"), "driver_id", F.lit(0).alias("race_year"), F.lit("").alias("team_name"))
     car = F.struct(F.lit(True).alias("car"), F.lit(0).cast("long").alias("driver_id"), "race_year", "team_name")
-    drives = finishes.groupBy("driver_id", "race_year", "team_name").agg(
+    scored = m.scored_rows.groupBy("driver_id", "race_year", "team_name").agg(
         F.count(F.lit(1)).alias("n"), F.sum("calculated_points").alias("score")).select(
-        driver.alias("node"), car.alias("other"), "n", "score").persist()
+        driver.alias("node"), car.alias("other"), "n", "score")
+    drives = _kept(scored, m.raw.results().count(), "other")
     try:
         mean = drives.agg(F.sum("score") / F.sum("n")).first()[0]
         links = drives.unionByName(drives.select(F.col("other").alias("node"), F.col("node").alias("other"), "n", "score"))

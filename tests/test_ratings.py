@@ -141,3 +141,12 @@ def test_withdrawn_drop_leaves_what_a_rebuild_without_it_gives(spark, feeds, scr
     assert changed and {r[:4] for r in changed} == {r[:4] for r in before ^ after}
     assert rebuild.withdraw_drop(spark, feeds, date, wh).count() == 0
     assert _tables(spark, wh) == want
+
+
+def test_rows_of_many_passes_are_kept_in_few_parts(spark, monkeypatch):
+    rows, cores = spark.range(100).withColumn("race_id", F.col("id") % 50), spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(ratings, "ROWS_IN_A_TASK", 4)
+    for at_most, parts in ((1, cores), (400, max(100, cores))):
+        kept = ratings._kept(rows, at_most, "race_id")
+        assert kept.rdd.getNumPartitions() == parts and kept.count() == 100
+        kept.unpersist()
