@@ -145,9 +145,11 @@ def driver_strength_pairwise(spark: SparkSession, landing_dir: str) -> DataFrame
     likely logarithms are found by Newton steps. Each solves a sparse linear system
     with a row a driver, whose products with the matrix are worked out race by race.
     """
-    current = RacingData(spark, landing_dir).current_results.where("position IS NOT NULL")
+    m = RacingData(spark, landing_dir)
+    current = m.current_results.where("position IS NOT NULL")
     others = F.count(F.lit(1)).over(Window.partitionBy("race_id")) - 1
-    entries = current.select("race_id", "driver_id", "position", others.alias("others")).where("others > 0").persist()
+    entries = _kept(current.select("race_id", "driver_id", "position", others.alias("others")).where("others > 0"),
+                    m.raw.results().count(), "race_id")
 
     def over_opponents(state: DataFrame, **terms: Callable[[Column, Column], Column]) -> DataFrame:
         """driver_id, and the sum of each term over all opponents in all races; a driver's term with themselves is added too."""
